@@ -1,0 +1,133 @@
+"""Searches across symbols: every query against every symbol's windows, and query peers.
+
+Scoring all query-window pairs grows with (symbols x windows), so the exact
+passes spread the pairs over ``n_buckets`` tasks: each window goes to one
+bucket, each query is copied into every bucket, and the pairs meet in an
+equi-join on the bucket.  No task holds more than its share, and no
+nested-loop join is planned.  The approximate passes first bound each
+candidate's exact score from short segment summaries, keep only candidates
+whose bound can still reach the best, and score those exactly.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pastcast.functions.series import array_sum_sq, dot, pearson_from_parts, rank_key
+from pastcast.operators import search as search_ops
+
+
+def spread(df: DataFrame, n_buckets: int) -> DataFrame:
+    """Copy every row into each of ``n_buckets`` buckets."""
+    return df.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
+
+
+def bucketed(df: DataFrame, n_buckets: int, *cols: str) -> DataFrame:
+    """Put every row into one bucket by a hash of ``cols``."""
+    return df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int"))
+
+
+def cross_pairs(queries: DataFrame, windows: DataFrame, n_buckets: int, window_cols: list[str]) -> DataFrame:
+    """Every non-flat query beside every non-flat window of any symbol (window symbol as match_symb)."""
+    q = spread(queries.filter(F.col("scaled").isNotNull()).select(
+        "symb", F.col("scaled").alias("q_scaled"), "q_sum", "q_norm", *[c for c in queries.columns if c in ("q_seg", "q_res")]
+    ), n_buckets)
+    w = bucketed(
+        windows.filter(F.col("scaled").isNotNull()).select(F.col("symb").alias("match_symb"), *window_cols),
+        n_buckets,
+        "match_symb",
+        "start_idx",
+    )
+    return q.join(w, "_bucket").drop("_bucket")
+
+
+def best_cross(scores: DataFrame) -> DataFrame:
+    """Per query symbol the best candidate: score (9 decimals), then match_symb, then start_idx."""
+    return search_ops.ranked(scores, ["symb"], 1, ["match_symb", "start_idx"]).drop("rank")
+
+
+def segment_bounds(m: int, n_seg: int) -> list[int]:
+    return [round(i * m / n_seg) for i in range(n_seg + 1)]
+
+
+def with_segments(df: DataFrame, arr: str, m: int, n_seg: int, prefix: str) -> DataFrame:
+    """Add ``<prefix>_seg`` (segment means of the array) and ``<prefix>_res``.
+
+    For x with mean u, split into segments with means s and lengths n:
+    <x - u, y - v> = sum n s_x s_y - m u v + <r_x, r_y>, where r is what the
+    segment means leave out and |r|^2 = sum x^2 - sum n s^2.  Cauchy-Schwarz
+    bounds |<r_x, r_y>| by |r_x| |r_y|, which bounds the exact score.
+    """
+    b = segment_bounds(m, n_seg)
+    seg = F.array(
+        *[
+            F.aggregate(F.slice(arr, b[i] + 1, b[i + 1] - b[i]), F.lit(0.0), lambda a, v: a + v) / F.lit(float(b[i + 1] - b[i]))
+            for i in range(n_seg)
+        ]
+    )
+    lens = F.array(*[F.lit(float(b[i + 1] - b[i])) for i in range(n_seg)])
+    out = df.withColumn(f"{prefix}_seg", seg)
+    seg_sq = F.aggregate(F.zip_with(F.col(f"{prefix}_seg"), lens, lambda s, n: s * s * n), F.lit(0.0), lambda a, v: a + v)
+    return out.withColumn(f"{prefix}_res", F.sqrt(F.greatest(F.lit(0.0), array_sum_sq(F.col(arr)) - seg_sq)))
+
+
+def with_bounds(pairs: DataFrame, m: int, n_seg: int) -> DataFrame:
+    """Add ``lower`` and ``upper``, bounds of the exact score from the segment summaries."""
+    b = segment_bounds(m, n_seg)
+    lens = F.array(*[F.lit(float(b[i + 1] - b[i])) for i in range(n_seg)])
+    coarse = F.aggregate(
+        F.zip_with(F.zip_with("q_seg", "w_seg", lambda x, y: x * y), lens, lambda p, n: p * n), F.lit(0.0), lambda a, v: a + v
+    ) - F.col("q_sum") * F.col("w_sum") / F.lit(float(m))
+    denom = F.col("q_norm") * F.col("w_norm")
+    slack = F.col("q_res") * F.col("w_res") / denom
+    return pairs.withColumn("_approx", coarse / denom).withColumn("lower", F.col("_approx") - slack).withColumn(
+        "upper", F.col("_approx") + slack
+    )
+
+
+def exact_score(pairs: DataFrame, m: int) -> DataFrame:
+    return pairs.withColumn(
+        "similarity",
+        pearson_from_parts(F.col("q_scaled"), F.col("q_sum"), F.col("q_norm"), F.col("scaled"), F.col("w_sum"), F.col("w_norm"), m),
+    )
+
+
+def prune_and_rescore(bounded: DataFrame, keys: list[str], gap: float, m: int) -> DataFrame:
+    """Keep candidates whose upper bound reaches the best lower bound minus ``gap``; score them exactly.
+
+    Every window that could beat the returned one by more than ``gap`` is
+    kept, so the exact best among the kept ones is within ``gap`` of the
+    true best.  The per-key maximum is a partial aggregate, so a symbol with
+    many candidates is reduced on the map side.
+    """
+    floors = bounded.groupBy(*keys).agg(F.max("lower").alias("_floor"))
+    kept = bounded.join(floors, keys).filter(F.col("upper") >= F.col("_floor") - F.lit(gap))
+    return exact_score(kept, m)
+
+
+def peer_scores(queries: DataFrame, n_buckets: int, m: int) -> DataFrame:
+    """Scores of every ordered pair of different symbols' non-flat queries.
+
+    Each query goes to one bucket as a candidate and is copied to every
+    bucket as a probe; an equi-join on the bucket meets all pairs.
+    """
+    nonflat = queries.filter(F.col("scaled").isNotNull()).select("symb", "scaled", "q_sum", "q_norm")
+    probes = spread(nonflat, n_buckets)
+    cands = bucketed(
+        nonflat.select(
+            F.col("symb").alias("peer"), F.col("scaled").alias("p_scaled"), F.col("q_sum").alias("p_sum"), F.col("q_norm").alias("p_norm")
+        ),
+        n_buckets,
+        "peer",
+    )
+    pairs = probes.join(cands, "_bucket").filter(F.col("symb") != F.col("peer"))
+    r = (dot(F.col("scaled"), F.col("p_scaled")) - F.col("q_sum") * F.col("p_sum") / F.lit(float(m))) / (
+        F.col("q_norm") * F.col("p_norm")
+    )
+    return pairs.select("symb", "peer", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("similarity"))
+
+
+def best_peer(scores: DataFrame) -> DataFrame:
+    w = Window.partitionBy("symb").orderBy(rank_key(F.col("similarity")).desc(), F.col("peer"))
+    return scores.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select("symb", "peer", "similarity")
