@@ -14,7 +14,7 @@ from pastcast.operators import queries as query_ops
 from pastcast.operators import windows as window_ops
 from pastcast.sources import history_json, messages
 from pastcast.sources import names as name_source
-from pastcast.sources.tables import read_table
+from pastcast.sources.tables import read_table, spread_if_narrow
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def windows(spark: SparkSession, data_dir: str, m: int = M_DEFAULT, n_max: int |
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_messages")
+    """Consumed snapshot records; decoding them is per-row work, so a narrow scan is spread."""
+    return spread_if_narrow(read_table(spark, data_dir, "quote_messages"))
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "history_json")
+    return spread_if_narrow(read_table(spark, data_dir, "history_json"))
 
 
 def json_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -268,7 +268,7 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("reason").isNotNull().cast("bigint")).alias("n_invalid"),
         F.count_distinct(F.when(F.col("reason").isNull(), F.col("symb"))).alias("n_symbols"),
     )
-    valid = decoded.filter(F.col("reason").isNull()).select("kpartition", "koffset", "msg_ts", "symb", "labels", "prices", "batch_start")
+    valid = messages.valid_snapshots(decoded, ["batch_start"])
     n_queries = interval_queries(valid, M_DEFAULT).groupBy("batch_start").agg(F.count(F.lit(1)).alias("n_queries"))
     matched = (
         batch_interval_report(spark, data_dir)

@@ -15,8 +15,10 @@ from pastcast.sources.json_fields import (
     count_date_fields,
     dated_prices,
     labels_of,
-    parse_one_object,
+    one_object,
+    parse_values,
     prices_of,
+    rows_where,
     symb_of,
 )
 
@@ -41,8 +43,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason, first rule that wins: 'empty' for empty or blank text,
     'not_one_object', 'no_symb'; NULL when the line is valid.
     """
-    obj = parse_one_object(F.col("line"))
-    parsed = lines.withColumn("_obj", obj).withColumn("symb", symb_of(F.col("_obj"), F.col("line")))
+    parsed = (
+        lines.withColumn("_values", parse_values(F.col("line")))
+        .withColumn("_obj", one_object(F.col("_values")))
+        .withColumn("symb", symb_of(F.col("_obj"), F.col("line")))
+    )
     reason = (
         F.when(F.col("line").rlike(r"^\s*$"), F.lit("empty"))
         .when(F.col("_obj").isNull(), F.lit("not_one_object"))
@@ -52,7 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         parsed.withColumn("reason", reason)
         .withColumn("n_fields", count_date_fields(F.col("_obj")).cast("int"))
         .withColumn("entries", dated_prices(F.col("_obj")))
-        .drop("_obj")
+        .drop("_values", "_obj")
     )
 
 
@@ -62,7 +67,7 @@ def scan(lines: DataFrame) -> DataFrame:
     n_fields counts fields named by 8-digit dates; n_prices those with a
     price; first_label and last_label the smallest and greatest priced labels.
     """
-    p = parse_lines(lines).filter(F.col("reason").isNull())
+    p = rows_where(parse_lines(lines), F.col("reason").isNull(), ["file_name", "line_no", "symb", "n_fields", "entries"])
     return p.select(
         "file_name",
         "line_no",
@@ -76,16 +81,13 @@ def scan(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that are not one valid JSON object with a symbol, with the reason and length."""
-    return (
-        parse_lines(lines)
-        .filter(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "reason", F.length("line").cast("int").alias("length"))
-    )
+    parsed = parse_lines(lines).withColumn("length", F.length("line").cast("int"))
+    return rows_where(parsed, F.col("reason").isNotNull(), ["file_name", "line_no", "reason", "length"])
 
 
 def chosen_lines(lines: DataFrame) -> DataFrame:
     """Per symbol the valid line with the greatest (file_name, line_no)."""
-    valid = parse_lines(lines).filter(F.col("reason").isNull())
+    valid = rows_where(parse_lines(lines), F.col("reason").isNull(), ["file_name", "line_no", "symb", "entries"])
     w = Window.partitionBy("symb").orderBy(F.col("file_name").desc(), F.col("line_no").desc())
     return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 

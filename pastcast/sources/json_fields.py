@@ -17,14 +17,32 @@ DATE_FIELD = r"^[0-9]{8}$"
 SYMB_IS_STRING = r'"symb"\s*:\s*"'
 
 
-def parse_one_object(text: Column) -> Column:
-    """The text's single JSON object as map<string,string>, or NULL.
+def parse_values(text: Column) -> Column:
+    """The text parsed as a JSON array of the values it holds (array<map<string,string>>).
 
-    NULL when the text is empty, not JSON, cut off, a scalar or array, or
-    more than one value.  Numbers keep their JSON spelling as strings.
+    NULL when the text is not JSON, is cut off, holds a scalar or array, or
+    has trailing text.  Numbers keep their JSON spelling as strings.
     """
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    return F.when(F.size(arr) == 1, F.element_at(arr, 1))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+
+
+def one_object(values: Column) -> Column:
+    """The single object of a parsed text, or NULL when there are zero or several."""
+    return F.when(F.size(values) == 1, F.element_at(values, 1))
+
+
+def rows_where(df: "DataFrame", condition: Column, columns: list[str]) -> "DataFrame":
+    """Rows of ``df`` meeting ``condition``, as ``columns``, without a Filter operator.
+
+    Each row becomes an array of zero or one struct that is inlined.  Catalyst
+    moves a filter on decoded fields below the projection that decodes them
+    by repeating the decoding expression inside the filter - and below a
+    redistribution of a narrow input - so the JSON would be parsed twice,
+    once before the spread.  Nothing is pushed below a generator, so each
+    text is parsed once, after the spread.
+    """
+    one = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(one))
 
 
 def symb_of(obj: Column, text: Column) -> Column:
@@ -34,14 +52,14 @@ def symb_of(obj: Column, text: Column) -> Column:
 
 def is_price(value: Column) -> Column:
     """A number or numeric string that is finite (NULL, text, NaN and infinities are not)."""
-    d = value.try_cast("double")
-    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    # NaN sorts above infinity in Spark, so one comparison rejects NULL, NaN and +-inf.
+    return F.abs(value.try_cast("double")) < F.lit(float("inf"))
 
 
 def dated_prices(obj: Column) -> Column:
     """Date-named fields with a price, sorted by label: array<struct<key, value>>."""
     kept = F.map_filter(obj, lambda k, v: k.rlike(DATE_FIELD) & is_price(v))
-    return F.array_sort(F.map_entries(kept))
+    return F.sort_array(F.map_entries(kept))
 
 
 def labels_of(entries: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastcast.sources.json_fields import dated_prices, labels_of, parse_one_object, prices_of, symb_of
+from pastcast.sources.json_fields import dated_prices, labels_of, one_object, parse_values, prices_of, rows_where, symb_of
 
 RECORD_COLUMNS = ["kpartition", "koffset", "msg_ts", "msg_key", "msg_value"]
 
@@ -28,11 +28,10 @@ def decode_records(records: DataFrame) -> DataFrame:
     reason, first rule that applies: 'null_value', 'not_one_object',
     'no_symb', 'no_prices'.
     """
-    text = F.col("msg_value").cast("string")
-    obj = parse_one_object(text)
     decoded = (
-        records.withColumn("_text", text)
-        .withColumn("_obj", obj)
+        records.withColumn("_text", F.col("msg_value").cast("string"))
+        .withColumn("_values", parse_values(F.col("_text")))
+        .withColumn("_obj", one_object(F.col("_values")))
         .withColumn("symb", symb_of(F.col("_obj"), F.col("_text")))
         .withColumn("_entries", dated_prices(F.col("_obj")))
     )
@@ -46,10 +45,24 @@ def decode_records(records: DataFrame) -> DataFrame:
         decoded.withColumn("reason", reason)
         .withColumn("labels", labels_of(F.col("_entries")))
         .withColumn("prices", prices_of(F.col("_entries")))
-        .drop("_obj", "_entries")
+        .drop("_values", "_obj", "_entries")
     )
 
 
+SNAPSHOT_COLUMNS = ["kpartition", "koffset", "msg_ts", "symb", "labels", "prices"]
+QUARANTINE_COLUMNS = ["kpartition", "koffset", "msg_ts", "reason", "raw"]
+
+
+def valid_snapshots(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The decoded records that are valid, as snapshot rows (plus ``extra`` columns)."""
+    return rows_where(decoded, F.col("reason").isNull(), SNAPSHOT_COLUMNS + (extra or []))
+
+
+def invalid_records(decoded: DataFrame) -> DataFrame:
+    """The decoded records that are not valid, with the reason and the raw text."""
+    return rows_where(decoded.withColumn("raw", F.col("_text")), F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
+
+
 def snapshots(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Valid messages as snapshots: kpartition, koffset, msg_ts, symb, labels, prices.
 
@@ -58,20 +71,12 @@ def snapshots(records: DataFrame, dedup: bool = True) -> DataFrame:
     removes copies.
     """
     rows = distinct_records(records) if dedup else records
-    return (
-        decode_records(rows)
-        .filter(F.col("reason").isNull())
-        .select("kpartition", "koffset", "msg_ts", "symb", "labels", "prices")
-    )
+    return valid_snapshots(decode_records(rows))
 
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Messages that cannot be decoded: kpartition, koffset, msg_ts, reason, raw text."""
-    return (
-        decode_records(distinct_records(records))
-        .filter(F.col("reason").isNotNull())
-        .select("kpartition", "koffset", "msg_ts", "reason", F.col("_text").alias("raw"))
-    )
+    return invalid_records(decode_records(distinct_records(records)))
 
 
 def snapshot_bars(snaps: DataFrame) -> DataFrame:
@@ -97,16 +102,8 @@ def ingest(records: DataFrame, bars_path: str, quarantine_path: str) -> None:
     """Write decoded long-form bars and the quarantine of invalid messages."""
     decoded = decode_records(distinct_records(records)).cache()
     try:
-        valid = decoded.filter(F.col("reason").isNull()).select(
-            "kpartition", "koffset", "msg_ts", "symb", "labels", "prices"
-        )
-        snapshot_bars(valid).write.mode("overwrite").parquet(bars_path)
-        (
-            decoded.filter(F.col("reason").isNotNull())
-            .select("kpartition", "koffset", "msg_ts", "reason", F.col("_text").alias("raw"))
-            .write.mode("overwrite")
-            .parquet(quarantine_path)
-        )
+        snapshot_bars(valid_snapshots(decoded)).write.mode("overwrite").parquet(bars_path)
+        invalid_records(decoded).write.mode("overwrite").parquet(quarantine_path)
     finally:
         decoded.unpersist()
 

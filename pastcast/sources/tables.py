@@ -39,3 +39,17 @@ def stream_table(
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer partitions.
+
+    A small table stored as one row group is read by a single task; the
+    per-row decoding that follows is the expensive part, so such a scan is
+    redistributed round-robin.  A large input already has more splits than
+    cores and is left as it is, with no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pastcast import BATCH_SECONDS
-from pastcast.sources.messages import decode_records, distinct_records
+from pastcast.sources.messages import decode_records, distinct_records, valid_snapshots
 from pastcast.streaming.batches import batch_start
 
 LATE_TOLERANCE = "1 day"
@@ -36,7 +36,7 @@ def latest_snapshot_state(records: DataFrame) -> DataFrame:
     row per symbol, restored from the checkpoint after a restart, and an
     older record never replaces a newer one because the maximum is kept.
     """
-    valid = decode_records(records).filter(F.col("reason").isNull())
+    valid = valid_snapshots(decode_records(records))
     payload = F.struct(
         "kpartition",
         "koffset",
@@ -94,7 +94,7 @@ def late_records(records: DataFrame, seconds: int = BATCH_SECONDS, chunk: int =
 
 def approx_symbols_per_interval(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct symbols among valid messages per interval (HyperLogLog++)."""
-    valid = decode_records(records).filter(F.col("reason").isNull())
+    valid = valid_snapshots(decode_records(records))
     return valid.groupBy(batch_start(F.col("msg_ts")).alias("batch_start")).agg(
         F.approx_count_distinct("symb", rsd).cast("bigint").alias("n_symbols_est")
     )
