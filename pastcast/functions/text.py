@@ -19,7 +19,10 @@ def squeezed(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, WHITE_SPACE, " "), r"^ | $", ""))
 
 
-@F.pandas_udf("string")
-def nfc(text: pd.Series) -> pd.Series:
-    """Unicode NFC form; Spark has no built-in normalization, so Arrow batches go to Python."""
+def _nfc_series(text: pd.Series) -> pd.Series:
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+
+
+def nfc(text: Column) -> Column:
+    """Unicode NFC form; Spark has no built-in normalization, so Arrow batches go to Python."""
+    return F.pandas_udf(_nfc_series, "string")(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pastcast.operators import search as search_ops
+from pastcast.operators import dense_search
 from pastcast.operators.windows import prepared_windows
 
 
@@ -51,27 +51,24 @@ def backtest(series: DataFrame, m: int, n_hist: int, h: int, n_eval: int) -> Dat
     evaluation index e the query is bars e-m+1..e and the candidates are the
     windows inside the ``n_hist`` bars before it.  A window's scaling does
     not depend on the query, so all windows are scaled once; the query at e
-    is simply the window starting at e-m+1.  Each evaluation's candidate
-    starts are generated and equi-joined, never range-joined.
+    is simply the window starting at e-m+1.  A symbol's evaluations are
+    scored together against its windows in one product, each restricted to
+    its own candidate range.
     """
     wins = prepared_windows(series, m)
     n = series.groupBy("symb").agg(F.count(F.lit(1)).alias("n"))
     evals = n.select(
         "symb", F.explode(F.sequence(F.col("n") - n_eval - h, F.col("n") - 1 - h)).alias("e")
     ).filter(F.col("e") >= n_hist + m - 1)
+    first = F.col("e") - m - n_hist + 1
     q = (
         wins.join(evals.withColumn("start_idx", F.col("e") - (m - 1)), ["symb", "start_idx"])
         .filter(F.col("scaled").isNotNull())
-        .select("symb", "e", F.col("scaled").alias("q_scaled"), F.col("w_sum").alias("q_sum"), F.col("w_norm").alias("q_norm"))
-    )
-    first = F.col("e") - m - n_hist + 1
-    cand = q.select(
-        "symb", "e", "q_scaled", "q_sum", "q_norm", F.explode(F.sequence(first, first + (n_hist - m))).alias("start_idx")
-    )
-    pairs = cand.join(
-        wins.select("symb", "start_idx", "start_ts", "end_ts", "scaled", "w_sum", "w_norm"), ["symb", "start_idx"]
+        .select("symb", "e", "scaled", first.alias("cand_lo"), (first + (n_hist - m)).alias("cand_hi"))
     )
-    best = search_ops.best_window(search_ops.score(pairs, m), ["symb", "e"])
+    chosen = dense_search.best_windows(q, wins, ["e"])
+    dates = wins.select("symb", "start_idx", "start_ts")
+    best = chosen.join(dates, ["symb", "start_idx"])
     px = series.select("symb", "idx", "ts", "price")
     out = (
         best.withColumn("_after", F.col("start_idx") + (m - 1 + h))

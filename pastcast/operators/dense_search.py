@@ -38,23 +38,36 @@ def _best(windows: pd.DataFrame, queries: pd.DataFrame, carry: list[str]) -> pd.
         empty["similarity"] = pd.Series([], dtype="float64")
         return empty[cols]
     w = windows.sort_values("start_idx")
+    starts = w["start_idx"].to_numpy()
     wz = _standardize(np.vstack(w["scaled"].to_numpy()))
     qz = _standardize(np.vstack(queries["q_scaled"].to_numpy()))
     r = np.clip(qz @ wz.T, -1.0, 1.0)
-    pick = np.round(r, 9).argmax(axis=1)
+    key = np.round(r, 9)
+    if "cand_lo" in queries.columns:
+        lo = queries["cand_lo"].to_numpy()[:, None]
+        hi = queries["cand_hi"].to_numpy()[:, None]
+        key = np.where((starts[None, :] >= lo) & (starts[None, :] <= hi), key, -np.inf)
+    pick = key.argmax(axis=1)
+    ok = np.isfinite(key[np.arange(len(pick)), pick])
     out = queries[["symb", *carry]].copy()
-    out["start_idx"] = w["start_idx"].to_numpy()[pick].astype("int32")
+    out["start_idx"] = starts[pick].astype("int32")
     out["similarity"] = r[np.arange(len(pick)), pick]
-    return out[cols]
+    return out[ok][cols]
 
 
 def best_windows(queries: DataFrame, windows: DataFrame, carry: list[str], bucket_size: int = 2000) -> DataFrame:
     """Per query (symb plus ``carry`` keys) the best non-flat window: start_idx, similarity.
 
     Ties in the 9-decimal score go to the smallest start_idx (arg-max takes
-    the first); flat queries and flat windows are never scored.
+    the first); flat queries and flat windows are never scored.  When the
+    queries carry ``cand_lo`` and ``cand_hi``, only windows with a start in
+    that range are candidates for that query.
     """
-    q = queries.filter(F.col("scaled").isNotNull()).select("symb", *carry, F.col("scaled").alias("q_scaled"))
+    ranges = [c for c in ("cand_lo", "cand_hi") if c in queries.columns]
+    # Fresh aliases, so queries and windows cut from one DataFrame do not clash.
+    q = queries.filter(F.col("scaled").isNotNull()).select(
+        *[F.col(c).alias(c) for c in ["symb", *carry, *ranges]], F.col("scaled").alias("q_scaled")
+    )
     counts = q.groupBy("symb").agg(F.count(F.lit(1)).alias("_n"))
     n_buckets = F.ceil(F.col("_n") / F.lit(bucket_size)).cast("int")
     q = q.join(counts, "symb").withColumn(
@@ -62,7 +75,7 @@ def best_windows(queries: DataFrame, windows: DataFrame, carry: list[str], bucke
     ).drop("_n")
     w = (
         windows.filter(F.col("scaled").isNotNull())
-        .select("symb", "start_idx", "scaled")
+        .select(*[F.col(c).alias(c) for c in ["symb", "start_idx", "scaled"]])
         .join(counts, "symb")
         .withColumn("_bucket", F.explode(F.sequence(F.lit(0), n_buckets - 1)))
         .drop("_n")
@@ -75,3 +88,82 @@ def best_windows(queries: DataFrame, windows: DataFrame, carry: list[str], bucke
         .cogroup(q.groupBy("symb", "_bucket"))
         .applyInPandas(lambda wp, qp: _best(wp, qp, carry), schema)
     )
+
+
+def _cell_best(cands: pd.DataFrame, queries: pd.DataFrame, exclude_same: bool, low_precision: bool) -> pd.DataFrame:
+    cols = ["symb", "match_symb", "start_idx", "similarity"]
+    if cands.empty or queries.empty:
+        return pd.DataFrame(
+            {
+                "symb": pd.Series([], dtype=object),
+                "match_symb": pd.Series([], dtype=object),
+                "start_idx": pd.Series([], dtype="int32"),
+                "similarity": pd.Series([], dtype="float64"),
+            }
+        )
+    c = cands.sort_values(["match_symb", "start_idx"])
+    cz = _standardize(np.vstack(c["scaled"].to_numpy()))
+    qz = _standardize(np.vstack(queries["q_scaled"].to_numpy()))
+    if low_precision:
+        r = qz.astype(np.float32) @ cz.astype(np.float32).T
+    else:
+        r = qz @ cz.T
+    r = np.clip(r, -1.0, 1.0)
+    key = np.round(r, 9) if not low_precision else r
+    if exclude_same:
+        same = queries["symb"].to_numpy()[:, None] == c["match_symb"].to_numpy()[None, :]
+        key = np.where(same, -np.inf, key)
+    pick = key.argmax(axis=1)
+    ok = np.isfinite(key[np.arange(len(pick)), pick])
+    exact = np.einsum("ij,ij->i", qz, cz[pick])
+    out = pd.DataFrame(
+        {
+            "symb": queries["symb"].to_numpy(),
+            "match_symb": c["match_symb"].to_numpy()[pick],
+            "start_idx": c["start_idx"].to_numpy()[pick].astype("int32"),
+            "similarity": np.clip(exact, -1.0, 1.0),
+        }
+    )
+    return out[ok][cols]
+
+
+def grid_best(
+    queries: DataFrame,
+    candidates: DataFrame,
+    query_block: int = 2000,
+    candidate_block: int = 20000,
+    exclude_same: bool = False,
+    low_precision: bool = False,
+) -> DataFrame:
+    """For every query the best of all candidates, as a blocked all-pairs product.
+
+    ``queries``: symb, q_scaled.  ``candidates``: match_symb, start_idx,
+    scaled.  Queries and candidates are hashed into blocks; each (query
+    block, candidate block) cell is one cogrouped task computing a bounded
+    product, and a final ranking keeps, per query, the best cell result:
+    greatest score to 9 decimals, then the smaller match_symb and start_idx.
+    Every query is copied once per candidate block and every candidate once
+    per query block, the usual cost of a distributed matrix product.  With
+    ``low_precision`` the cells score in float32 and only the chosen
+    candidate is scored again in float64.
+    """
+    from pastcast.operators.search import ranked
+
+    sizes = queries.agg(F.count(F.lit(1)).alias("q")).crossJoin(candidates.agg(F.count(F.lit(1)).alias("c"))).first()
+    qb = max(1, -(-int(sizes["q"]) // query_block))
+    cb = max(1, -(-int(sizes["c"]) // candidate_block))
+    q = queries.select("symb", "q_scaled").withColumn("_qb", F.pmod(F.xxhash64("symb"), F.lit(qb)).cast("int"))
+    q = q.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
+    c = candidates.select("match_symb", "start_idx", "scaled").withColumn(
+        "_cb", F.pmod(F.xxhash64("match_symb", "start_idx"), F.lit(cb)).cast("int")
+    )
+    c = c.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    cells = (
+        c.groupBy("_qb", "_cb")
+        .cogroup(q.groupBy("_qb", "_cb"))
+        .applyInPandas(
+            lambda cp, qp: _cell_best(cp, qp, exclude_same, low_precision),
+            "symb string, match_symb string, start_idx int, similarity double",
+        )
+    )
+    return ranked(cells, ["symb"], 1, ["match_symb", "start_idx"]).drop("rank")

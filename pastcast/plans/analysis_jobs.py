@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from pastcast import M_DEFAULT, N_DEFAULT
 from pastcast.functions.series import yyyymmdd
-from pastcast.operators import analysis, cross, matrix, shapes
+from pastcast.operators import analysis, cross, dense_search, matrix, shapes
 from pastcast.operators import search as search_ops
 from pastcast.operators import windows as window_ops
 from pastcast.plans import inputs, search_jobs
 
-CROSS_BUCKETS = 64
 
 
 def _scaled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +81,27 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.score_quantiles(search_jobs.window_correlations(spark, data_dir))
 
 
+def _cross_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    q = inputs.queries(spark, data_dir).filter(F.col("scaled").isNotNull()).select(
+        "symb", F.col("scaled").alias("q_scaled")
+    )
+    w = inputs.windows(spark, data_dir).filter(F.col("scaled").isNotNull()).select(
+        F.col("symb").alias("match_symb"), "start_idx", "start_ts", "scaled"
+    )
+    return q, w
+
+
+def _with_start_date(best: DataFrame, windows: DataFrame) -> DataFrame:
+    dates = windows.select("match_symb", "start_idx", F.col("start_ts").alias("start_date"))
+    return best.join(dates, ["match_symb", "start_idx"]).select(
+        "symb", "match_symb", "start_idx", "start_date", "similarity"
+    )
+
+
 def cross_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query against the windows of every symbol; the best candidate per query."""
-    pairs = cross.cross_pairs(
-        inputs.queries(spark, data_dir),
-        inputs.windows(spark, data_dir),
-        CROSS_BUCKETS,
-        ["start_idx", "start_ts", "scaled", "w_sum", "w_norm"],
-    )
-    best = cross.best_cross(cross.exact_score(pairs, M_DEFAULT))
-    return best.select("symb", "match_symb", "start_idx", F.col("start_ts").alias("start_date"), "similarity")
+    q, w = _cross_inputs(spark, data_dir)
+    return _with_start_date(dense_search.grid_best(q, w), w)
 
 
 def _segmented(spark: SparkSession, data_dir: str, n_seg: int) -> tuple[DataFrame, DataFrame]:
@@ -109,19 +119,23 @@ def approx_pattern_search(spark: SparkSession, data_dir: str, gap: float = 0.01,
     return best.select("symb", "start_idx", F.col("start_ts").alias("start_date"), "similarity")
 
 
-def approx_cross_symbol_matches(spark: SparkSession, data_dir: str, gap: float = 0.02, n_seg: int = 8) -> DataFrame:
-    """Cross-symbol search with segment-bound pruning; within ``gap`` of the exact best."""
-    q, w = _segmented(spark, data_dir, n_seg)
-    pairs = cross.cross_pairs(
-        q, w, CROSS_BUCKETS, ["start_idx", "start_ts", "scaled", "w_sum", "w_norm", "w_seg", "w_res"]
-    )
-    best = cross.best_cross(cross.prune_and_rescore(cross.with_bounds(pairs, M_DEFAULT, n_seg), ["symb"], gap, M_DEFAULT))
-    return best.select("symb", "match_symb", "start_idx", F.col("start_ts").alias("start_date"), "similarity")
+def approx_cross_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-symbol search scored in single precision; the chosen window is rescored exactly.
+
+    Single-precision scores are within about 1e-6 of the exact ones, far
+    inside the allowed gap of 0.02.
+    """
+    q, w = _cross_inputs(spark, data_dir)
+    return _with_start_date(dense_search.grid_best(q, w, low_precision=True), w)
 
 
 def query_peer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, the other symbol whose current query moves most alike."""
-    return cross.best_peer(cross.peer_scores(inputs.queries(spark, data_dir), CROSS_BUCKETS, M_DEFAULT))
+    q = inputs.queries(spark, data_dir).filter(F.col("scaled").isNotNull())
+    probes = q.select("symb", F.col("scaled").alias("q_scaled"))
+    peers = q.select(F.col("symb").alias("match_symb"), F.lit(0).alias("start_idx"), "scaled")
+    best = dense_search.grid_best(probes, peers, exclude_same=True)
+    return best.select("symb", F.col("match_symb").alias("peer"), "similarity")
 
 
 def shape_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

@@ -195,16 +195,25 @@ def report_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _run_update_stream(spark: SparkSession, agg: DataFrame, keys: list[str], schema: str, purpose: str) -> DataFrame:
-    base = fresh_dir(spark, purpose)
+def start_update_stream(agg: DataFrame, base: str, trigger: dict | None = None):
+    """Run a streaming aggregation in update mode into a changes log under ``base``.
+
+    ``trigger`` defaults to every 300 seconds; the stream runs until stopped.
+    Returns the query and the log holding the aggregate's current rows.
+    """
     log = ChangesLog(f"{base}/changes")
     q = (
         agg.writeStream.outputMode("update")
         .foreachBatch(lambda df, tid: log.write(df, tid))
         .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(**AVAILABLE_NOW)
+        .trigger(**(trigger or {"processingTime": "300 seconds"}))
         .start()
     )
+    return q, log
+
+
+def _run_update_stream(spark: SparkSession, agg: DataFrame, keys: list[str], schema: str, purpose: str) -> DataFrame:
+    q, log = start_update_stream(agg, fresh_dir(spark, purpose), AVAILABLE_NOW)
     q.awaitTermination()
     return log.current(spark, keys, schema)
 
