@@ -60,19 +60,17 @@ def late_records(records: DataFrame, seconds: int = BATCH_SECONDS, chunk: int =
     d = distinct_records(records).select("kpartition", "koffset", "msg_ts").withColumn(
         "_chunk", F.floor(F.col("koffset") / F.lit(chunk))
     )
-    per_chunk = d.groupBy("kpartition", "_chunk").agg(F.max("msg_ts").alias("_chunk_max"))
+    in_chunk = Window.partitionBy("kpartition", "_chunk")
+    within = d.withColumn(
+        "_within", F.max("msg_ts").over(in_chunk.orderBy("koffset").rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("_chunk_max", F.max("msg_ts").over(in_chunk))
+    per_chunk = within.groupBy("kpartition", "_chunk").agg(F.max("_chunk_max").alias("_chunk_max"))
     earlier_chunks = per_chunk.withColumn(
         "_before",
         F.max("_chunk_max").over(
             Window.partitionBy("kpartition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).select("kpartition", "_chunk", "_before")
-    within = d.withColumn(
-        "_within",
-        F.max("msg_ts").over(
-            Window.partitionBy("kpartition", "_chunk").orderBy("koffset").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
     seen = within.join(earlier_chunks, ["kpartition", "_chunk"], "left").withColumn(
         "max_seen_ts",
         F.when(F.col("_before").isNull(), F.col("_within"))
