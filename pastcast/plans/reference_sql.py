@@ -213,6 +213,143 @@ ratio AS (
 )
 SELECT symb, trade_date, x, floor(x * 1e6) / 1e6 AS t FROM ratio WHERE x IS NOT NULL"""
 
+_NAMES = """
+names AS (
+  SELECT symb, name FROM (
+    SELECT *, row_number() OVER (PARTITION BY symb ORDER BY updated_at DESC) AS r FROM symbol_names
+  ) WHERE r = 1
+)"""
+
+BARS_QUALITY_SQL = """
+WITH rowset AS (
+  SELECT symb, trade_date, loaded_at, count(*) AS copies, any_value(close_price) AS close_price
+  FROM daily_bars GROUP BY symb, trade_date, loaded_at
+),
+days AS (
+  SELECT symb, trade_date, sum(copies) AS n_rows, sum(copies - 1) AS n_repeats, count(*) AS n_versions,
+         arg_max(close_price, loaded_at) AS winner,
+         sum(CASE WHEN loaded_at > CAST(trade_date AS TIMESTAMP) + INTERVAL 1 DAY THEN 1 ELSE 0 END) AS n_late
+  FROM rowset GROUP BY symb, trade_date
+)
+SELECT symb, CAST(sum(n_rows) AS BIGINT) AS n_rows, CAST(sum(n_repeats) AS BIGINT) AS n_repeats,
+       CAST(count(*) FILTER (WHERE n_versions > 1) AS BIGINT) AS n_corrected,
+       CAST(count(*) FILTER (WHERE winner IS NULL) AS BIGINT) AS n_null_price,
+       CAST(sum(n_late) AS BIGINT) AS n_late,
+       CAST(count(*) FILTER (WHERE winner IS NOT NULL) AS BIGINT) AS n_bars
+FROM days GROUP BY symb"""
+
+FLAT_STRETCHES_SQL = _with(_CLEAN) + f""",
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY symb ORDER BY trade_date DESC) <= {N} AS in_hist,
+         CASE WHEN lag(price) OVER (PARTITION BY symb ORDER BY trade_date) = price THEN 0 ELSE 1 END AS change
+  FROM clean
+),
+runs AS (SELECT *, sum(change) OVER (PARTITION BY symb ORDER BY trade_date ROWS UNBOUNDED PRECEDING) AS run FROM ordered)
+SELECT symb, min(trade_date) AS start_date, max(trade_date) AS end_date, CAST(count(*) AS INTEGER) AS n_bars,
+       any_value(price) AS price, CAST(greatest(0, sum(CAST(in_hist AS INTEGER)) - {M - 1}) AS INTEGER) AS n_flat_windows
+FROM runs GROUP BY symb, run HAVING count(*) >= 5"""
+
+SCORE_DISTRIBUTION_SQL = _with(_CLEAN, _HISTORY, _MESSAGES, _QUERY) + f""",
+all_scores AS (
+  SELECT s.symb, sc.similarity FROM wstat s JOIN (SELECT DISTINCT symb FROM qlast) q USING (symb)
+  LEFT JOIN score sc USING (symb, start_idx) WHERE s.n = {M}
+),
+binned AS (
+  SELECT symb, CASE WHEN similarity IS NULL THEN -1 ELSE least(CAST(floor((similarity + 1) * 10) AS INTEGER), 19) END AS bin
+  FROM all_scores
+)
+SELECT symb, bin, CASE WHEN bin >= 0 THEN -1 + bin / 10.0 END AS bin_lo, count(*) AS n FROM binned GROUP BY symb, bin"""
+
+MATCHED_PRICES_SQL = _with(_CLEAN, _HISTORY, _MESSAGES, _QUERY) + f"""
+SELECT r.symb, CAST(h.idx - r.start_idx AS INTEGER) AS j, strftime(h.trade_date, '%Y%m%d') AS hist_date, h.price AS hist_price
+FROM ranked_score r JOIN hist h ON h.symb = r.symb AND h.idx BETWEEN r.start_idx AND r.start_idx + {M - 1}
+WHERE r.rank = 1"""
+
+ALIGN_MATCH_SQL = _with(_CLEAN, _HISTORY, _MESSAGES, _QUERY) + """
+SELECT r.symb, CAST(q.j AS INTEGER) AS j, q.label AS rt_date, q.price AS rt_price,
+       strftime(h.trade_date, '%Y%m%d') AS hist_date, h.price AS hist_price
+FROM ranked_score r JOIN qlast q ON q.symb = r.symb JOIN hist h ON h.symb = r.symb AND h.idx = r.start_idx + q.j
+WHERE r.rank = 1"""
+
+ATTACH_NAMES_SQL = _with(_CLEAN, _HISTORY, _MESSAGES, _QUERY, _NAMES) + """
+SELECT r.symb, CAST(r.start_idx AS INTEGER) AS start_idx, r.similarity, n.name
+FROM ranked_score r LEFT JOIN names n USING (symb) WHERE r.rank = 1"""
+
+NAMES_LOAD_SQL = _with(_NAMES) + "\nSELECT symb, name FROM names"
+
+QUERY_OVERLAP_SQL = _with(_CLEAN, _HISTORY, _MESSAGES, _QUERY) + f""",
+shared AS (
+  SELECT r.symb, r.start_idx, count(q.label) AS n_shared
+  FROM ranked_score r JOIN hist h ON h.symb = r.symb AND h.idx BETWEEN r.start_idx AND r.start_idx + {M - 1}
+  LEFT JOIN qlast q ON q.symb = r.symb AND q.label = strftime(h.trade_date, '%Y%m%d')
+  WHERE r.rank = 1 GROUP BY r.symb, r.start_idx
+)
+SELECT symb, CAST(start_idx AS INTEGER) AS start_idx, CAST(n_shared AS INTEGER) AS n_shared, n_shared > 0 AS overlaps FROM shared"""
+
+MATCH_FOLLOWTHROUGH_SQL = _with(_CLEAN, _HISTORY, _MESSAGES, _QUERY) + f"""
+SELECT r.symb, CAST(h.idx - (r.start_idx + {M - 1}) AS INTEGER) AS k, strftime(h.trade_date, '%Y%m%d') AS hist_date,
+       h.price AS hist_price, h.price / e.price - 1 AS ret
+FROM ranked_score r
+JOIN hist e ON e.symb = r.symb AND e.idx = r.start_idx + {M - 1}
+JOIN hist h ON h.symb = r.symb AND h.idx BETWEEN r.start_idx + {M} AND r.start_idx + {M - 1} + 20
+WHERE r.rank = 1"""
+
+FILTER_SYMBOLS_SQL = _with(_CLEAN, _MESSAGES) + """
+SELECT l.symb, l.kpartition, l.koffset, l.msg_ts, l.symb IN (SELECT symb FROM clean) AS has_history FROM latest l"""
+
+HISTORY_RECONCILE_SQL = _with(_CLEAN, _LINES) + """,
+chosen AS (
+  SELECT * FROM (
+    SELECT file_name, line_no, symb, row_number() OVER (PARTITION BY symb ORDER BY file_name DESC, line_no DESC) AS r FROM line_obj
+  ) WHERE r = 1
+),
+lft AS (SELECT b.symb, b.label AS bar_label, b.price AS json_price FROM line_bar b JOIN chosen c USING (file_name, line_no)),
+rgt AS (
+  SELECT symb, strftime(trade_date, '%Y%m%d') AS bar_label, price AS bar_price FROM clean
+  WHERE symb IN (SELECT symb FROM lft)
+    AND strftime(trade_date, '%Y%m%d') BETWEEN (SELECT min(bar_label) FROM lft) AND (SELECT max(bar_label) FROM lft)
+)
+SELECT coalesce(l.symb, r.symb) AS symb, coalesce(l.bar_label, r.bar_label) AS bar_label, l.json_price, r.bar_price,
+       CASE WHEN r.bar_price IS NULL THEN 'json_only' WHEN l.json_price IS NULL THEN 'bars_only' ELSE 'differs' END AS kind
+FROM lft l FULL OUTER JOIN rgt r ON l.symb = r.symb AND l.bar_label = r.bar_label
+WHERE l.json_price IS DISTINCT FROM r.bar_price"""
+
+MESSAGE_QUARANTINE_SQL = """
+WITH rec AS (SELECT DISTINCT kpartition, koffset, msg_ts, msg_value FROM quote_messages),
+txt AS (SELECT *, CASE WHEN msg_value IS NOT NULL THEN decode(msg_value) END AS raw FROM rec),
+chk AS (
+  SELECT *, CASE WHEN raw IS NOT NULL AND json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END AS is_obj FROM txt
+),
+chk2 AS (
+  SELECT *, CASE WHEN is_obj THEN coalesce(json_type(raw, '$.symb') = 'VARCHAR', false) ELSE false END AS has_symb FROM chk
+),
+priced AS (
+  SELECT c.kpartition, c.koffset, count(*) AS n
+  FROM (SELECT * FROM chk2 WHERE has_symb) c, unnest(json_keys(c.raw)) AS u(k)
+  WHERE regexp_full_match(k, '[0-9]{8}')
+    AND json_type(c.raw, '$."' || k || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+    AND isfinite(TRY_CAST(json_extract_string(c.raw, '$."' || k || '"') AS DOUBLE))
+  GROUP BY c.kpartition, c.koffset
+)
+SELECT c.kpartition, c.koffset, c.msg_ts,
+       CASE WHEN c.msg_value IS NULL THEN 'null_value' WHEN NOT c.is_obj THEN 'not_one_object'
+            WHEN NOT c.has_symb THEN 'no_symb' ELSE 'no_prices' END AS reason,
+       c.raw
+FROM chk2 c LEFT JOIN priced p USING (kpartition, koffset)
+WHERE c.msg_value IS NULL OR NOT c.is_obj OR NOT c.has_symb OR p.n IS NULL"""
+
+HISTORY_JSON_QUARANTINE_SQL = """
+SELECT file_name, line_no,
+       CASE WHEN regexp_full_match(line, '\\s*') THEN 'empty'
+            WHEN NOT is_obj THEN 'not_one_object'
+            ELSE 'no_symb' END AS reason,
+       CAST(length(line) AS INTEGER) AS length
+FROM (
+  SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_obj FROM history_json
+) h
+WHERE regexp_full_match(line, '\\s*') OR NOT is_obj
+   OR CASE WHEN is_obj THEN coalesce(json_type(line, '$.symb'), '') <> 'VARCHAR' ELSE true END"""
+
 BY_QUERY = {
     "bars_clean": BARS_CLEAN_SQL,
     "symbol_universe": SYMBOL_UNIVERSE_SQL,
@@ -231,4 +368,17 @@ BY_QUERY = {
     "history_json_scan": HISTORY_JSON_SCAN_SQL,
     "unpivot_prices": UNPIVOT_PRICES_SQL,
     "truncate6": TRUNCATE6_SQL,
+    "bars_quality": BARS_QUALITY_SQL,
+    "flat_stretches": FLAT_STRETCHES_SQL,
+    "score_distribution": SCORE_DISTRIBUTION_SQL,
+    "matched_prices": MATCHED_PRICES_SQL,
+    "align_match": ALIGN_MATCH_SQL,
+    "attach_names": ATTACH_NAMES_SQL,
+    "names_load": NAMES_LOAD_SQL,
+    "query_overlap": QUERY_OVERLAP_SQL,
+    "match_followthrough": MATCH_FOLLOWTHROUGH_SQL,
+    "filter_symbols": FILTER_SYMBOLS_SQL,
+    "history_reconcile": HISTORY_RECONCILE_SQL,
+    "message_quarantine": MESSAGE_QUARANTINE_SQL,
+    "history_json_quarantine": HISTORY_JSON_QUARANTINE_SQL,
 }

@@ -6,7 +6,7 @@ import pytest
 
 import compare
 from conftest import DATA
-from pastcast.plans import bars_jobs, message_jobs, reference_sql, report_jobs, search_jobs, source_jobs
+from pastcast.plans import analysis_jobs, bars_jobs, message_jobs, reference_sql, report_jobs, search_jobs, source_jobs
 
 JOBS = {
     "bars_clean": bars_jobs.bars_clean,
@@ -26,6 +26,19 @@ JOBS = {
     "history_json_scan": source_jobs.history_json_scan,
     "unpivot_prices": source_jobs.unpivot_prices,
     "truncate6": bars_jobs.truncate6,
+    "bars_quality": bars_jobs.bars_quality,
+    "flat_stretches": bars_jobs.flat_stretches,
+    "score_distribution": analysis_jobs.score_distribution,
+    "matched_prices": report_jobs.matched_prices,
+    "align_match": report_jobs.align_match,
+    "attach_names": report_jobs.attach_names,
+    "names_load": source_jobs.names_load,
+    "query_overlap": report_jobs.query_overlap,
+    "match_followthrough": analysis_jobs.match_followthrough,
+    "filter_symbols": message_jobs.filter_symbols,
+    "history_reconcile": source_jobs.history_reconcile,
+    "message_quarantine": message_jobs.message_quarantine,
+    "history_json_quarantine": source_jobs.history_json_quarantine,
 }
 
 
