@@ -1,0 +1,73 @@
+"""Bounds on scores from short segment summaries, for approximate search.
+
+Each scaled array is summarised by the means of a few segments.  The exact
+score of a query-window pair lies within a computable distance of the score
+of the summaries, so candidates whose upper bound cannot reach the best
+lower bound (minus the allowed gap) are dropped before exact scoring.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pastcast.functions.series import array_sum_sq, pearson_from_parts
+
+
+def segment_bounds(m: int, n_seg: int) -> list[int]:
+    return [round(i * m / n_seg) for i in range(n_seg + 1)]
+
+
+def with_segments(df: DataFrame, arr: str, m: int, n_seg: int, prefix: str) -> DataFrame:
+    """Add ``<prefix>_seg`` (segment means of the array) and ``<prefix>_res``.
+
+    For x with mean u, split into segments with means s and lengths n:
+    <x - u, y - v> = sum n s_x s_y - m u v + <r_x, r_y>, where r is what the
+    segment means leave out and |r|^2 = sum x^2 - sum n s^2.  Cauchy-Schwarz
+    bounds |<r_x, r_y>| by |r_x| |r_y|, which bounds the exact score.
+    """
+    b = segment_bounds(m, n_seg)
+    seg = F.array(
+        *[
+            F.aggregate(F.slice(arr, b[i] + 1, b[i + 1] - b[i]), F.lit(0.0), lambda a, v: a + v) / F.lit(float(b[i + 1] - b[i]))
+            for i in range(n_seg)
+        ]
+    )
+    lens = F.array(*[F.lit(float(b[i + 1] - b[i])) for i in range(n_seg)])
+    out = df.withColumn(f"{prefix}_seg", seg)
+    seg_sq = F.aggregate(F.zip_with(F.col(f"{prefix}_seg"), lens, lambda s, n: s * s * n), F.lit(0.0), lambda a, v: a + v)
+    return out.withColumn(f"{prefix}_res", F.sqrt(F.greatest(F.lit(0.0), array_sum_sq(F.col(arr)) - seg_sq)))
+
+
+def with_bounds(pairs: DataFrame, m: int, n_seg: int) -> DataFrame:
+    """Add ``lower`` and ``upper``, bounds of the exact score from the segment summaries."""
+    b = segment_bounds(m, n_seg)
+    lens = F.array(*[F.lit(float(b[i + 1] - b[i])) for i in range(n_seg)])
+    coarse = F.aggregate(
+        F.zip_with(F.zip_with("q_seg", "w_seg", lambda x, y: x * y), lens, lambda p, n: p * n), F.lit(0.0), lambda a, v: a + v
+    ) - F.col("q_sum") * F.col("w_sum") / F.lit(float(m))
+    denom = F.col("q_norm") * F.col("w_norm")
+    slack = F.col("q_res") * F.col("w_res") / denom
+    return pairs.withColumn("_approx", coarse / denom).withColumn("lower", F.col("_approx") - slack).withColumn(
+        "upper", F.col("_approx") + slack
+    )
+
+
+def exact_score(pairs: DataFrame, m: int) -> DataFrame:
+    return pairs.withColumn(
+        "similarity",
+        pearson_from_parts(F.col("q_scaled"), F.col("q_sum"), F.col("q_norm"), F.col("scaled"), F.col("w_sum"), F.col("w_norm"), m),
+    )
+
+
+def prune_and_rescore(bounded: DataFrame, keys: list[str], gap: float, m: int) -> DataFrame:
+    """Keep candidates whose upper bound reaches the best lower bound minus ``gap``; score them exactly.
+
+    Every window that could beat the returned one by more than ``gap`` is
+    kept, so the exact best among the kept ones is within ``gap`` of the
+    true best.  The per-key maximum is a partial aggregate, so a symbol with
+    many candidates is reduced on the map side.
+    """
+    floors = bounded.groupBy(*keys).agg(F.max("lower").alias("_floor"))
+    kept = bounded.join(floors, keys).filter(F.col("upper") >= F.col("_floor") - F.lit(gap))
+    return exact_score(kept, m)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pastcast import M_DEFAULT, N_DEFAULT
 from pastcast.functions.series import yyyymmdd
-from pastcast.operators import analysis, cross, dense_search, matrix, shapes
+from pastcast.operators import analysis, bounds, dense_search, matrix, shapes
 from pastcast.operators import search as search_ops
 from pastcast.operators import windows as window_ops
 from pastcast.plans import inputs, search_jobs
@@ -105,8 +105,8 @@ def cross_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segmented(spark: SparkSession, data_dir: str, n_seg: int) -> tuple[DataFrame, DataFrame]:
-    w = cross.with_segments(inputs.windows(spark, data_dir).filter(F.col("scaled").isNotNull()), "scaled", M_DEFAULT, n_seg, "w")
-    q = cross.with_segments(inputs.queries(spark, data_dir).filter(F.col("scaled").isNotNull()), "scaled", M_DEFAULT, n_seg, "q")
+    w = bounds.with_segments(inputs.windows(spark, data_dir).filter(F.col("scaled").isNotNull()), "scaled", M_DEFAULT, n_seg, "w")
+    q = bounds.with_segments(inputs.queries(spark, data_dir).filter(F.col("scaled").isNotNull()), "scaled", M_DEFAULT, n_seg, "q")
     return q, w
 
 
@@ -114,8 +114,8 @@ def approx_pattern_search(spark: SparkSession, data_dir: str, gap: float = 0.01,
     """Near-best window per symbol: segment bounds prune, the survivors are scored exactly."""
     q, w = _segmented(spark, data_dir, n_seg)
     q = q.select("symb", F.col("scaled").alias("q_scaled"), "q_sum", "q_norm", "q_seg", "q_res")
-    pairs = cross.with_bounds(w.join(q, "symb"), M_DEFAULT, n_seg)
-    best = search_ops.best_window(cross.prune_and_rescore(pairs, ["symb"], gap, M_DEFAULT))
+    pairs = bounds.with_bounds(w.join(q, "symb"), M_DEFAULT, n_seg)
+    best = search_ops.best_window(bounds.prune_and_rescore(pairs, ["symb"], gap, M_DEFAULT))
     return best.select("symb", "start_idx", F.col("start_ts").alias("start_date"), "similarity")
 
 

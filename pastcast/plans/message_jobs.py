@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastcast import M_DEFAULT
 from pastcast.operators import queries as query_ops
 from pastcast.plans import inputs
 from pastcast.sources import messages

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastcast import M_DEFAULT, N_DEFAULT
+from pastcast.operators import queries as query_ops
 from pastcast.operators import search as search_ops
 from pastcast.operators import windows as window_ops
 from pastcast.plans import inputs
@@ -80,12 +81,10 @@ def multi_length_search(spark: SparkSession, data_dir: str, lengths: tuple[int,
     """
     hist = inputs.history(spark, data_dir)
     latest = inputs.latest(spark, data_dir)
-    from pastcast.operators.queries import scale_query as scale_q
-
     parts = []
     for m in lengths:
         w = window_ops.prepared_windows(hist, m).withColumn("m", F.lit(m))
-        q = scale_q(latest, m).withColumn("m", F.lit(m))
+        q = query_ops.scale_query(latest, m).withColumn("m", F.lit(m))
         parts.append(search_ops.score(search_ops.pair_candidates(q, w.drop("m"), ["m"]), m))
     allscores = parts[0]
     for p in parts[1:]:
