@@ -64,9 +64,12 @@ def rejected_bars(daily_bars: DataFrame) -> DataFrame:
 
 
 def write_clean_bars(daily_bars: DataFrame, clean_path: str, rejects_path: str) -> None:
-    """Write the clean bars table and the set-aside rows, each clustered by symbol."""
-    clean_bars(daily_bars).sortWithinPartitions("symb", "trade_date").write.mode("overwrite").parquet(clean_path)
-    rejected_bars(daily_bars).write.mode("overwrite").parquet(rejects_path)
+    """Write the clean bars table and the set-aside rows, each clustered by symbol.
+
+    Both paths must not exist yet; nothing already there is replaced.
+    """
+    clean_bars(daily_bars).sortWithinPartitions("symb", "trade_date").write.parquet(clean_path)
+    rejected_bars(daily_bars).write.parquet(rejects_path)
 
 
 def latest_loads(loads: DataFrame) -> DataFrame:

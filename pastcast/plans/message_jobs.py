@@ -21,7 +21,7 @@ def decode_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the messages that cannot be decoded to their own table, and return it."""
     out = fresh_dir(spark, "message-quarantine")
-    messages.quarantine(inputs.records(spark, data_dir)).write.mode("overwrite").parquet(out)
+    messages.quarantine(inputs.records(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

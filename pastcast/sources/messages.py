@@ -99,11 +99,11 @@ def snapshot_bars(snaps: DataFrame) -> DataFrame:
 
 
 def ingest(records: DataFrame, bars_path: str, quarantine_path: str) -> None:
-    """Write decoded long-form bars and the quarantine of invalid messages."""
+    """Write decoded long-form bars and the quarantine of invalid messages (new paths only)."""
     decoded = decode_records(distinct_records(records)).cache()
     try:
-        snapshot_bars(valid_snapshots(decoded)).write.mode("overwrite").parquet(bars_path)
-        invalid_records(decoded).write.mode("overwrite").parquet(quarantine_path)
+        snapshot_bars(valid_snapshots(decoded)).write.parquet(bars_path)
+        invalid_records(decoded).write.parquet(quarantine_path)
     finally:
         decoded.unpersist()
 

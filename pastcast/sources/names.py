@@ -49,7 +49,7 @@ def write_names_json_array(names: DataFrame, path: str) -> None:
     """
     objs = names.select(F.to_json(F.struct("symb", "name"), {"ignoreNullFields": "false"}).alias("obj"))
     pieces = objs.coalesce(1).mapInPandas(_array_pieces, "value string")
-    pieces.write.mode("overwrite").option("lineSep", " ").option("encoding", "UTF-8").text(path)
+    pieces.write.option("lineSep", " ").option("encoding", "UTF-8").text(path)
 
 
 def read_names_json_array(spark: SparkSession, path: str) -> DataFrame:
