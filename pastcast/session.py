@@ -12,14 +12,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is the folder every executor can reach; jobs write
-    their intermediate tables and stream checkpoints below it.  When the
-    session has none (a local session in a test), a fresh folder is created
-    and registered as the session's checkpoint directory.
+    their intermediate tables and stream checkpoints below it.  When a local
+    session has none, a fresh folder is created and registered as the
+    session's checkpoint directory; on a cluster that is an error, because a
+    folder of one machine is not visible to the others.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="pastcast-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -45,3 +49,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and read it back.
+
+    Like ``materialize`` it computes once and cuts the lineage, but the copy
+    has column pruning and a known size, so Spark can decide by that size
+    whether a join may broadcast it.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
