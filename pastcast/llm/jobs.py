@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastcast.llm.decontamination import benchmark_matches
+from pastcast.llm.mixing import mixing_probabilities
 from pastcast.llm.near_duplicates import near_duplicates
+from pastcast.llm.nearest import nearest_vectors
+from pastcast.llm.page_text import main_text
+from pastcast.llm.secrets import find_secrets
 from pastcast.llm.token_counts import token_count
+from pastcast.llm.toxicity import fit_toxicity, held_out, toxicity_score
+from pastcast.llm.training_order import write_training_shards
 from pastcast.llm.url_filter import BLOCK_WORDS, judge_urls, site_rule, word_rule
+from pastcast.session import fresh_dir
 from pastcast.sources.tables import read_table, spread_if_narrow
 
 SITE_RULES = (
@@ -22,11 +29,21 @@ SITE_RULES = (
 )
 TOKEN_LIMIT = 512
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_narrow(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def vocabulary_path(name: str, vocabulary_dir: str | None = None) -> str:
+    """A vocabulary file in the given folder, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words repeat benchmark passages, and of which items."""
-    docs = spread_if_narrow(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = _documents(spark, data_dir)
     found = benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
@@ -47,19 +64,55 @@ def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies and whether it is the one to keep."""
-    return near_duplicates(spread_if_narrow(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return near_duplicates(_documents(spark, data_dir))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
-    """Every document's bytes and tokens, and whether it exceeds the context limit.
-
-    ``vocabulary_dir`` holds the vocabulary file; it defaults to TOKENIZER_DIR.
-    """
-    path = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    docs = spread_if_narrow(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document's bytes and tokens, and whether it exceeds the context limit."""
+    path = vocabulary_path(VOCABULARY, vocabulary_dir)
+    docs = _documents(spark, data_dir)
     counted = docs.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         token_count(spark, path).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def mixture_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cell, its probability in the mixture, and whether it is drawn."""
+    docs = spread_if_narrow(read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text"))
+    return mixing_probabilities(docs).select("doc_id", "mix.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learnt from the labels of four fifths of them."""
+    docs = _documents(spark, data_dir)
+    machine = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(docs, machine).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def training_shards(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Token shards of all documents in training order, and the index of their sequences."""
+    path = vocabulary_path(RANKS, vocabulary_dir)
+    return write_training_shards(_documents(spark, data_dir), path, fresh_dir(spark, "token-shards"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Every document's secrets, counted and located."""
+    found = find_secrets(spark, vocabulary_path(RANKS, vocabulary_dir)).alias("f")
+    return _documents(spark, data_dir).select("doc_id", found).select(
+        "doc_id", "f.n_assign", "f.n_access", "f.n_hex", F.sha2("f.base", 256).alias("base_sha256"), "f.spans"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text(spread_if_narrow(read_table(spark, data_dir, "pages")))
