@@ -12,19 +12,18 @@ Bands of consecutive bins are the bucket keys.
    of edited copies that is the text they were edited from).  Pair counts are
    linear in the bucket sizes.
 3. Pairs are confirmed on the full shingle sets.
-4. A member that its centre does not confirm is compared with the bucket's
-   members in other components, so no link inside a bucket is lost.
+4. A member that its centre does not confirm may still be linked to another
+   member.  Such a pair differs from the centre in the same shingles, so it is
+   found through these differences, and no link inside a bucket is lost.
 5. Components spread their smallest id over the confirmed links.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pastcast.session import save_table
@@ -33,6 +32,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 4
 BINS = BANDS * BAND_ROWS
 THRESHOLD_PERCENT = 85
+#: Share of their summed sizes by which linked sets may differ.
+GAP = (100 - THRESHOLD_PERCENT) / (100 + THRESHOLD_PERCENT)
 
 _BOUNDS = np.array([(i << 64) // BINS for i in range(BINS)], dtype=np.uint64)
 _PROBES = np.random.default_rng(20).integers(0, BINS, size=(64 * BINS, BINS))
@@ -100,13 +101,50 @@ def _shingles(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_set(t, hashes).view(np.int64) for t in texts], dtype=object)
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the shingle sets of both sides to pairs (rep, centre)."""
+    other = sets.select(F.col("rep").alias("centre"), F.col("shingles").alias("centre_set"))
+    return pairs.join(sets, "rep").join(other, "centre")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``linked`` to pairs (a, b): whether the full sets reach the threshold."""
-    joined = pairs.join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
-    joined = joined.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return joined.select("a", "b", (100 * common >= THRESHOLD_PERCENT * union).alias("linked"))
+    """Add ``linked`` to pairs (rep, centre): whether the full sets reach the threshold."""
+    common = F.size(F.array_intersect("shingles", "centre_set"))
+    union = F.size("shingles") + F.size("centre_set") - common
+    return _with_sets(pairs, sets).select("rep", "centre", (100 * common >= THRESHOLD_PERCENT * union).alias("linked"))
+
+
+def _missed_pairs(tested: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs that may be linked although the centre c of their star does not link both.
+
+    If x is not linked to c but to y, then x and y share a shingle that c
+    lacks, or both lack a shingle of c; the latter alone is possible only if y
+    is shorter than c by at least |x difference c| - GAP * (|x| + |y|), because
+    linked sets differ in at most GAP * (|x| + |y|) shingles.
+    """
+    hard = tested.where("not linked").select("centre").distinct()
+    near = _with_sets(tested.join(hard, "centre", "left_semi"), sets)
+    near = near.join(found.select(F.col("node").alias("rep"), "component"), "rep", "left")
+    own, lacked = F.array_except("shingles", "centre_set"), F.array_except("centre_set", "shingles")
+    near = save_table(
+        near.select(
+            "centre", "rep", "linked", F.coalesce("component", "rep").alias("component"), own.alias("own"), lacked.alias("lacked"),
+            F.size("shingles").alias("n"), F.size("centre_set").alias("n_centre"),
+        ),
+        "star-differences",
+    )
+
+    def spread(rows: DataFrame, *columns: Column) -> DataFrame:
+        alone = rows.select("centre", *columns, F.lit(True).alias("is_own"), F.explode("own").alias("shingle"))
+        return alone.union(rows.select("centre", *columns, F.lit(False), F.explode("lacked")))
+
+    distance = F.size("own") + F.size("lacked")
+    left = spread(near.where("not linked"), F.col("rep").alias("x"), F.col("component").alias("of_x"), (distance - GAP * F.col("n")).alias("over"))
+    room = F.col("n_centre") - F.col("n") + GAP * F.col("n") + 1e-6
+    right = spread(near, F.col("rep").alias("y"), F.col("component").alias("of_y"), room.alias("room"), (F.col("n") < F.col("n_centre")).alias("shorter"))
+    right = right.where("is_own or shorter")
+    pairs = left.join(right, ["centre", "is_own", "shingle"]).where("of_x <> of_y and (is_own or room >= over)")
+    return pairs.select(F.least("x", "y").alias("rep"), F.greatest("x", "y").alias("centre")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -152,30 +190,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     centre = F.max(F.struct("degree", (-F.col("rep")).alias("rank")))
     centres = members.join(degree, "rep").groupBy("bucket").agg(centre.alias("c"))
     stars = members.join(centres.select("bucket", (-F.col("c.rank")).alias("centre")), "bucket")
-    stars = save_table(stars.where("rep <> centre").select("bucket", "rep", "centre"), "stars")
+    stars = stars.where("rep <> centre").select("rep", "centre").distinct()
 
     members_of_any = members.select(F.col("rep").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(members_of_any, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = save_table(texts.select(F.col("doc_id").alias("rep"), F.pandas_udf(_shingles, "array<long>")("text").alias("shingles")), "shingle-sets")
 
-    pairs = stars.select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
-    tested = save_table(_confirm(pairs, sets), "star-pairs")
-    links = [tested.where("linked")]
-    found = components(links[0])
-
-    failed = tested.where("not linked").select("a", "b")
-    left = stars.withColumns({"a": F.least("rep", "centre"), "b": F.greatest("rep", "centre")}).join(failed, ["a", "b"], "left_semi")
-    placed = members.join(found.withColumnRenamed("node", "rep"), "rep", "left")
-    placed = placed.select("bucket", "rep", F.coalesce("component", "rep").alias("component"))
-    rest = left.select("bucket", F.col("rep").alias("x")).join(
-        found.select(F.col("node").alias("x"), F.col("component").alias("of_x")), "x", "left"
-    )
-    others = rest.join(placed, "bucket").where(F.coalesce("of_x", "x") != F.col("component"))
-    more = others.select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b")).distinct()
-    more = save_table(_confirm(more.join(failed, ["a", "b"], "left_anti"), sets).where("linked"), "further-pairs")
+    tested = save_table(_confirm(stars, sets), "star-pairs")
+    links = tested.where("linked").select(F.col("rep").alias("a"), F.col("centre").alias("b"))
+    found = components(links)
+    more = save_table(_confirm(_missed_pairs(tested, sets, found), sets).where("linked"), "further-pairs")
     if not more.isEmpty():
-        links.append(more)
-        found = components(reduce(DataFrame.union, links))
+        found = components(links.union(more.select("rep", "centre")))
 
     placed_classes = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left")
     by_key = save_table(placed_classes.select("set_key", F.coalesce("component", "rep").alias("component_id")), "classes-placed")
