@@ -34,13 +34,14 @@ def word_buckets(word: str) -> set[int]:
 
 
 def _buckets(texts: pd.Series) -> pd.Series:
-    return pd.Series([sorted({b for w in set(_WORD.findall((t or "").lower())) for b in word_buckets(w)}) for t in texts], dtype=object)
+    found = ({b for w in set(_WORD.findall((t or "").lower())) for b in word_buckets(w)} for t in texts)
+    return pd.Series([np.array(sorted(buckets), dtype="<u4").tobytes() for buckets in found], dtype=object)
 
 
 class FactorizationMachine:
     """Fitted by full-batch Adam on log loss; knows only the buckets in ``columns``."""
 
-    def __init__(self, examples: list[list[int]], labels: np.ndarray, steps: int = 150, rate: float = 0.05, decay: float = 1e-4) -> None:
+    def __init__(self, examples: list[np.ndarray], labels: np.ndarray, steps: int = 150, rate: float = 0.05, decay: float = 1e-4) -> None:
         share = float(np.clip(labels.mean(), 1e-3, 1 - 1e-3)) if len(labels) else 1e-3
         self.bias = float(np.log(share / (1 - share)))
         by_class = np.zeros((2, BUCKETS), dtype=np.float32)
@@ -53,9 +54,12 @@ class FactorizationMachine:
         self.columns = {int(b): k for k, b in enumerate(kept[gap[kept] > 0])}
         self.known: dict[str, tuple[int, ...]] = {}
         width = len(self.columns)
+        column = np.full(BUCKETS, -1)
+        column[list(self.columns)] = list(self.columns.values())
         x = np.zeros((len(labels), width), dtype=np.float32)
         for k, terms in enumerate(examples):
-            x[k, [self.columns[t] for t in terms if t in self.columns]] = 1
+            held = column[terms]
+            x[k, held[held >= 0]] = 1
         start = np.random.default_rng(7).normal(0, 0.05, (width, FACTORS))
         table = np.hstack([np.zeros((width, 1)), start]).astype(np.float32)
         first, second = np.zeros_like(table), np.zeros_like(table)
@@ -104,9 +108,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     usable = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out())
     sample = usable.select("doc_id", "toxic").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
-    found = texts.select("doc_id", F.pandas_udf(_buckets, "array<int>")("text").alias("terms"), "toxic").toPandas()
+    found = texts.select("doc_id", F.pandas_udf(_buckets, "binary")("text").alias("terms"), "toxic").toPandas()
     found = found.sort_values("doc_id", kind="stable")
-    return FactorizationMachine([list(t) for t in found.terms], found.toxic.to_numpy(dtype=np.float64))
+    return FactorizationMachine([np.frombuffer(t, "<u4") for t in found.terms], found.toxic.to_numpy(dtype=np.float64))
 
 
 def toxicity_score(docs: DataFrame, machine: FactorizationMachine) -> Column:
