@@ -134,16 +134,16 @@ def _missed_pairs(tested: DataFrame, sets: DataFrame, found: DataFrame) -> DataF
         "star-differences",
     )
 
-    def spread(rows: DataFrame, *columns: Column) -> DataFrame:
+    def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
         alone = rows.select("centre", *columns, F.lit(True).alias("is_own"), F.explode("own").alias("shingle"))
         return alone.union(rows.select("centre", *columns, F.lit(False), F.explode("lacked")))
 
     distance = F.size("own") + F.size("lacked")
     left = spread(near.where("not linked"), F.col("rep").alias("x"), F.col("component").alias("of_x"), (distance - GAP * F.col("n")).alias("over"))
     room = F.col("n_centre") - F.col("n") + GAP * F.col("n") + 1e-6
-    right = spread(near, F.col("rep").alias("y"), F.col("component").alias("of_y"), room.alias("room"), (F.col("n") < F.col("n_centre")).alias("shorter"))
+    right = spread(near, F.col("rep").alias("y"), F.col("component").alias("of_y"), room.alias("room"), (F.col("n") < F.col("n_centre")).alias("shorter"), "linked")
     right = right.where("is_own or shorter")
-    pairs = left.join(right, ["centre", "is_own", "shingle"]).where("of_x <> of_y and (is_own or room >= over)")
+    pairs = left.join(right, ["centre", "is_own", "shingle"]).where("of_x <> of_y and (linked or x < y) and (is_own or room >= over)")
     return pairs.select(F.least("x", "y").alias("rep"), F.greatest("x", "y").alias("centre")).distinct()
 
 
