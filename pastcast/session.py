@@ -60,5 +60,5 @@ def save_table(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
