@@ -10,14 +10,15 @@ commutative and idempotent, so reruns and any grouping of loads converge.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastcast.operators.bars import merge_loads
 from pastcast.session import checkpoint_root
+from pastcast.sources.tables import read_if_exists
 
 COLUMNS = ["symb", "trade_date", "close_price", "volume", "loaded_at"]
+SCHEMA = "symb string, trade_date date, close_price bigint, volume bigint, loaded_at timestamp"
 
 
 class BarsTable:
@@ -26,28 +27,20 @@ class BarsTable:
         self.path = path
         checkpoint_root(spark)
 
-    def _current(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+    def _current(self) -> DataFrame:
+        return read_if_exists(lambda: self.spark.read.parquet(self.path), f"{SCHEMA}, trade_month string")
 
     def read(self) -> DataFrame:
-        current = self._current()
-        if current is None:
-            return self.spark.createDataFrame([], "symb string, trade_date date, close_price bigint, volume bigint, loaded_at timestamp")
-        return current.select(*COLUMNS)
+        return self._current().select(*COLUMNS)
 
     def merge(self, loads: DataFrame) -> None:
         month = F.date_format("trade_date", "yyyyMM")
         new = loads.select(*COLUMNS)
-        current = self._current()
-        if current is not None:
-            months = new.select(month.alias("trade_month")).distinct()
-            current = current.join(months, "trade_month", "left_semi").select(*COLUMNS)
+        months = new.select(month.alias("trade_month")).distinct()
+        current = self._current().join(months, "trade_month", "left_semi").select(*COLUMNS)
         merged = merge_loads(current, new).withColumn("trade_month", month).checkpoint()
         (
-            merged.repartition("trade_month")
+            merged.hint("rebalance", "trade_month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("trade_month")

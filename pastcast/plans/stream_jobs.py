@@ -219,12 +219,22 @@ def _run_update_stream(spark: SparkSession, agg: DataFrame, keys: list[str], sch
 
 
 def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records per 300 s interval, counted by a streaming aggregation."""
-    agg = monitor.interval_counts(stream_table(spark, data_dir, "quote_messages"))
-    return _run_update_stream(
-        spark, agg, ["batch_start"],
-        "batch_start timestamp, n_records bigint, first_ts timestamp, last_ts timestamp", "micro-batches",
+    """Distinct records per 300 s interval, counted as the records arrive."""
+    return count_intervals(spark, stream_table(spark, data_dir, "quote_messages"))
+
+
+def count_intervals(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Read the stream to the end of its data and return the counts of every interval."""
+    base = fresh_dir(spark, "micro-batches")
+    changes = ChangesLog(f"{base}/changes")
+    q = (
+        records.writeStream.foreachBatch(monitor.IntervalCounter(f"{base}/records", changes))
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(**AVAILABLE_NOW)
+        .start()
     )
+    q.awaitTermination()
+    return changes.current(spark, ["batch_start"], "batch_start timestamp, n_records bigint, first_ts timestamp, last_ts timestamp")
 
 
 def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,14 +250,14 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_subscribe(spark: SparkSession, data_dir: str, topic: str = "quote-snapshots") -> DataFrame:
     """Records of the topic as a stream from the earliest offset, each (partition, offset) once.
 
-    The file sink and the checkpoint together make the delivery exactly
-    once; on a cluster ``messages.subscribe`` supplies the Kafka stream.
+    The file sink and the checkpoint write every delivery once; records that
+    the topic delivered twice are removed on reading, so none is too late.
+    On a cluster ``messages.subscribe`` supplies the Kafka stream.
     """
     base = fresh_dir(spark, "topic")
     records = stream_table(spark, data_dir, "quote_messages").filter(F.col("topic") == topic)
-    dedup = records.withWatermark("msg_ts", monitor.LATE_TOLERANCE).dropDuplicates(["kpartition", "koffset", "msg_ts"])
     q = (
-        dedup.select("kpartition", "koffset", "msg_ts", "msg_key", "msg_value")
+        records.select("kpartition", "koffset", "msg_ts", "msg_key", "msg_value")
         .writeStream.format("parquet")
         .option("path", f"{base}/records")
         .option("checkpointLocation", f"{base}/checkpoint")
@@ -255,7 +265,7 @@ def topic_subscribe(spark: SparkSession, data_dir: str, topic: str = "quote-snap
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/records")
+    return spark.read.parquet(f"{base}/records").dropDuplicates(["kpartition", "koffset"])
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:

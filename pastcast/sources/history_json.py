@@ -74,8 +74,8 @@ def scan(lines: DataFrame) -> DataFrame:
         "symb",
         "n_fields",
         F.size("entries").cast("int").alias("n_prices"),
-        F.element_at("entries", 1)["key"].alias("first_label"),
-        F.element_at("entries", -1)["key"].alias("last_label"),
+        F.try_element_at("entries", F.lit(1))["key"].alias("first_label"),
+        F.try_element_at("entries", F.lit(-1))["key"].alias("last_label"),
     )
 
 

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 DATE_FIELD = r"^[0-9]{8}$"
 SYMB_IS_STRING = r'"symb"\s*:\s*"'
+#: Texts where a pattern cannot tell whose field ``symb`` is: with escapes or nested objects.
+AMBIGUOUS = r"(?s)\\|\{.*\{"
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_values(text: Column) -> Column:
@@ -23,7 +27,7 @@ def parse_values(text: Column) -> Column:
     NULL when the text is not JSON, is cut off, holds a scalar or array, or
     has trailing text.  Numbers keep their JSON spelling as strings.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT)
 
 
 def one_object(values: Column) -> Column:
@@ -47,13 +51,15 @@ def rows_where(df: "DataFrame", condition: Column, columns: list[str]) -> "DataF
 
 def symb_of(obj: Column, text: Column) -> Column:
     """The object's ``symb`` when it is a JSON string, else NULL."""
-    return F.when(text.rlike(SYMB_IS_STRING), obj["symb"])
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.symb", "variant"))
+    is_string = F.when(text.rlike(AMBIGUOUS), kind == "STRING").otherwise(text.rlike(SYMB_IS_STRING))
+    return F.when(is_string, obj["symb"])
 
 
 def is_price(value: Column) -> Column:
     """A number or numeric string that is finite (NULL, text, NaN and infinities are not)."""
     # NaN sorts above infinity in Spark, so one comparison rejects NULL, NaN and +-inf.
-    return F.abs(value.try_cast("double")) < F.lit(float("inf"))
+    return value.rlike(NUMBER) & (F.abs(value.try_cast("double")) < F.lit(float("inf")))
 
 
 def dated_prices(obj: Column) -> Column:

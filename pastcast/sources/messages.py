@@ -30,7 +30,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     """
     decoded = (
         records.withColumn("_text", F.col("msg_value").cast("string"))
-        .withColumn("_values", parse_values(F.col("_text")))
+        .withColumn("_values", F.when(F.is_valid_utf8("_text"), parse_values(F.col("_text"))))
         .withColumn("_obj", one_object(F.col("_values")))
         .withColumn("symb", symb_of(F.col("_obj"), F.col("_text")))
         .withColumn("_entries", dated_prices(F.col("_obj")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pastcast.session import ensure_utc
@@ -19,6 +21,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_if_exists(load: Callable[[], DataFrame], schema: str) -> DataFrame:
+    """The table that ``load`` reads, or an empty one if its path does not exist yet; other errors are raised."""
+    try:
+        return load()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return SparkSession.active().createDataFrame([], schema)
+
+
 def stream_table(
     spark: SparkSession,
     base_dir: str,

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pastcast.sources.tables import read_if_exists
+
 
 class ChangesLog:
     def __init__(self, path: str):
@@ -20,9 +22,7 @@ class ChangesLog:
         rows.write.mode("overwrite").parquet(f"{self.path}/trigger={trigger_id}")
 
     def current(self, spark: SparkSession, keys: list[str], empty_schema: str) -> DataFrame:
-        try:
-            rows = spark.read.parquet(self.path)
-        except Exception:
-            return spark.createDataFrame([], empty_schema)
+        schema = f"{empty_schema}, trigger bigint"
+        rows = read_if_exists(lambda: spark.read.schema(schema).parquet(self.path), schema)
         w = Window.partitionBy(*keys).orderBy(F.col("trigger").desc())
         return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "trigger")

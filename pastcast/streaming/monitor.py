@@ -8,25 +8,38 @@ from pyspark.sql import functions as F
 from pastcast import BATCH_SECONDS
 from pastcast.sources.messages import decode_records, distinct_records, valid_snapshots
 from pastcast.streaming.batches import batch_start
+from pastcast.streaming.changes_log import ChangesLog
 
-LATE_TOLERANCE = "1 day"
+def interval_counts(records: DataFrame) -> DataFrame:
+    """Per 300 s interval of msg_ts: distinct records, first and last msg_ts."""
+    agg = distinct_records(records).groupBy(F.window("msg_ts", f"{BATCH_SECONDS} seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts")
+    )
+    return agg.select(F.col("w.start").alias("batch_start"), "n_records", "first_ts", "last_ts")
 
 
-def interval_counts(records: DataFrame, late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
-    """Per 300 s interval of msg_ts: distinct records, first and last msg_ts.
+class IntervalCounter:
+    """The foreachBatch function that keeps ``interval_counts`` of a stream up to date.
 
-    Works on a stream or a table.  On a stream, the watermark bounds the
-    de-duplication and aggregation state: records later than
-    ``late_tolerance`` behind the newest seen are not counted.
+    Every trigger logs the place and time of its records, by day, and counts
+    the intervals it touched again from the log.  So copies count once and a
+    record counts however late it arrives, with no state that grows.
     """
-    if records.isStreaming:
-        records = records.withWatermark("msg_ts", late_tolerance).dropDuplicates(["kpartition", "koffset", "msg_ts"])
-    else:
-        records = distinct_records(records)
-    agg = records.groupBy(F.window("msg_ts", f"{BATCH_SECONDS} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts")
-    )
-    return agg.select(F.col("w.start").alias("batch_start"), "n_records", "first_ts", "last_ts")
+
+    def __init__(self, path: str, changes: ChangesLog):
+        self.path = path
+        self.changes = changes
+
+    def __call__(self, batch: DataFrame, trigger_id: int) -> None:
+        spark = batch.sparkSession
+        seen = batch.select("kpartition", "koffset", "msg_ts", F.to_date("msg_ts").alias("day"))
+        own = f"{self.path}/trigger={trigger_id}"
+        seen.write.mode("overwrite").partitionBy("day").parquet(own)
+        logged = spark.read.schema("kpartition int, koffset bigint, msg_ts timestamp, trigger bigint, day date").parquet(self.path)
+        start = batch_start(F.col("msg_ts"))
+        touched = logged.filter(F.col("trigger") == trigger_id).select("day", start.alias("start")).distinct()
+        again = logged.withColumn("start", start).join(touched, ["day", "start"], "left_semi")
+        self.changes.write(interval_counts(again.select("kpartition", "koffset", "msg_ts")), trigger_id)
 
 
 def latest_snapshot_state(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pastcast.sources.names import current_names
 
 def test_name_flags(spark):
     t0 = dt.datetime(2019, 1, 1)
-    decomposed = unicodedata.normalize("NFD", "제일제당")
+    decomposed = unicodedata.normalize("NFD", "바람공업")
     rows = [
         ("A1", "Alpha", t0),
         ("A1", "Alpha Two", t0 + dt.timedelta(days=1)),
@@ -27,7 +27,7 @@ def test_name_flags(spark):
         for r in current_names(recs).select("symb", squeezed("name").alias("s"), nfc("name").alias("n")).collect()
     }
     assert flags["A2"][0] == "Beta Corp"
-    assert flags["A3"][1] == "제일제당" and flags["A3"][1] != decomposed
+    assert flags["A3"][1] == "바람공업" and flags["A3"][1] != decomposed
     assert flags["A4"] == (None, None)
 
 

@@ -12,7 +12,7 @@ from pastcast.sources import report_csv
 
 def test_names_json_array_roundtrip(spark, tmp_path):
     # Made-up names with commas, quotes, non-ASCII text, a decomposed form and a NULL.
-    pairs = [("A1", 'Alpha, "Inc"'), ("A2", "  제일  제당 "), ("A3", "Café"), ("A4", None), ("A4", None)]
+    pairs = [("A1", 'Alpha, "Inc"'), ("A2", "  바람  공업 "), ("A3", "Café"), ("A4", None), ("A4", None)]
     df = builders.names(spark, pairs)
     name_source.write_names_json_array(df, str(tmp_path / "names"))
     files = [p for p in (tmp_path / "names").iterdir() if p.name.startswith("part-")]
@@ -24,7 +24,7 @@ def test_names_json_array_roundtrip(spark, tmp_path):
 
 def test_report_csv_roundtrip(spark, tmp_path):
     rows = [
-        ("A1", 'Alpha, "Inc"', "20200401", 1.2e7, "20100301", 294000.0, "20200406", 0.9497441234567891),
+        ("A1", 'Alpha, "Inc"', "20200401", 1.2e7, "20100301", 5120.0, "20200406", 0.8123456789012345),
         ("A2", None, "20200401", 5.0, "20100302", 6.5, "20200406", -0.1),
         ("A3", "", "20200401", 5.0, "20100302", 6.5, "20200406", 1.0),
     ]
