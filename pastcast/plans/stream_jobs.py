@@ -16,6 +16,7 @@ from pastcast.session import fresh_dir, materialize
 from pastcast.sources import history_json, messages
 from pastcast.sources.tables import stream_table
 from pastcast.streaming import monitor
+from pastcast.streaming.batches import batch_start
 from pastcast.streaming.changes_log import ChangesLog
 from pastcast.streaming.match_changes import match_changes
 from pastcast.streaming.report_stream import (
@@ -308,6 +309,36 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per interval and reason, how many messages the report stream set aside, read from its quarantine."""
+    paths = run_report_stream(spark, data_dir)
+    set_aside = messages.distinct_records(spark.read.parquet(paths.quarantine))
+    batch = batch_start(F.col("msg_ts")).alias("batch_start")
+    return set_aside.groupBy(batch, "reason").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
+def report_followthrough(spark: SparkSession, data_dir: str, h: int = 20) -> DataFrame:
+    """For each match of the streaming report, the next ``h`` bars of the matched past and their returns."""
+    history = inputs.json_history(spark, data_dir).select("symb", "idx", "ts", "price")
+    return followthrough(stream_pattern_report(spark, data_dir), history, h)
+
+
+def followthrough(report: DataFrame, history: DataFrame, h: int) -> DataFrame:
+    """One row per match and later bar k = 1..h that the history has; the return is NULL after a price of 0."""
+    last = F.max_by(F.struct("hist_date", "hist_price"), "hist_date").alias("e")
+    now = F.max_by(F.struct("rt_date", "rt_price"), "rt_date").alias("q")
+    once = [F.first(c).alias(c) for c in ("name", "version", "similarity")]
+    matches = report.groupBy("batch_start", "symb").agg(last, now, *once)
+    ends = history.select("symb", F.col("ts").alias("hist_date"), F.col("idx").alias("end"))
+    matches = matches.select("*", "e.*", "q.*").join(ends, ["symb", "hist_date"])
+    matches = matches.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(h)))).withColumn("idx", F.col("end") + F.col("k"))
+    later = history.select("symb", "idx", F.col("ts").alias("next_date"), F.col("price").alias("next_price"))
+    ret = F.when(F.col("hist_price") != 0, F.col("next_price") / F.col("hist_price") - 1).alias("ret")
+    return matches.join(later, ["symb", "idx"]).select(
+        "batch_start", "symb", "k", "name", "rt_date", "rt_price", "next_date", "next_price", ret, "version", "similarity"
+    )
+
+
 def stream_best_match_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a symbol's best match moves between the batches that report it.
 
