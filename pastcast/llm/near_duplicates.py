@@ -13,8 +13,8 @@ Bands of consecutive bins are the bucket keys.
    linear in the bucket sizes.
 3. Pairs are confirmed on the full shingle sets.
 4. A member that its centre does not confirm may still be linked to another
-   member.  Such a pair differs from the centre in the same shingles, so it is
-   found through these differences, and no link inside a bucket is lost.
+   member.  Such a pair differs from the centre in many of the same shingles,
+   so it is found through these, and no link inside a bucket is lost.
 5. Components spread their smallest id over the confirmed links.
 """
 
@@ -23,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pastcast.session import save_table
@@ -32,8 +32,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 4
 BINS = BANDS * BAND_ROWS
 THRESHOLD_PERCENT = 85
-#: Share of their summed sizes by which linked sets may differ.
-GAP = (100 - THRESHOLD_PERCENT) / (100 + THRESHOLD_PERCENT)
+#: Linked sets differ in at most REST / WHOLE of their summed sizes.
+WHOLE, REST = 100 + THRESHOLD_PERCENT, 100 - THRESHOLD_PERCENT
 
 _BOUNDS = np.array([(i << 64) // BINS for i in range(BINS)], dtype=np.uint64)
 _PROBES = np.random.default_rng(20).integers(0, BINS, size=(64 * BINS, BINS))
@@ -115,36 +115,36 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _missed_pairs(tested: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that may be linked although the centre c of their star does not link both.
-
-    If x is not linked to c but to y, then x and y share a shingle that c
-    lacks, or both lack a shingle of c; the latter alone is possible only if y
-    is shorter than c by at least |x difference c| - GAP * (|x| + |y|), because
-    linked sets differ in at most GAP * (|x| + |y|) shingles.
+    """Pairs that may be linked although the centre of their star does not link both.
+
+    Write D(x) for the shingles in which x and the centre differ.  Two members
+    reach the threshold just when D(x) and D(y) have at least
+    (need(x) + need(y)) / (2 * WHOLE) elements in common, and that is more than
+    none unless the centre links both.  A member's differences are put in order,
+    rarest in the star first, and numbered from the end (``left``).  At the
+    first one that x and y share, both numbers are no smaller than what they
+    have in common, so other meetings are not paired.
     """
     hard = tested.where("not linked").select("centre").distinct()
     near = _with_sets(tested.join(hard, "centre", "left_semi"), sets)
     near = near.join(found.select(F.col("node").alias("rep"), "component"), "rep", "left")
     own, lacked = F.array_except("shingles", "centre_set"), F.array_except("centre_set", "shingles")
-    near = save_table(
-        near.select(
-            "centre", "rep", "linked", F.coalesce("component", "rep").alias("component"), own.alias("own"), lacked.alias("lacked"),
-            F.size("shingles").alias("n"), F.size("centre_set").alias("n_centre"),
-        ),
-        "star-differences",
-    )
-
-    def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        alone = rows.select("centre", *columns, F.lit(True).alias("is_own"), F.explode("own").alias("shingle"))
-        return alone.union(rows.select("centre", *columns, F.lit(False), F.explode("lacked")))
-
-    distance = F.size("own") + F.size("lacked")
-    left = spread(near.where("not linked"), F.col("rep").alias("x"), F.col("component").alias("of_x"), (distance - GAP * F.col("n")).alias("over"))
-    room = F.col("n_centre") - F.col("n") + GAP * F.col("n") + 1e-6
-    right = spread(near, F.col("rep").alias("y"), F.col("component").alias("of_y"), room.alias("room"), (F.col("n") < F.col("n_centre")).alias("shorter"), "linked")
-    right = right.where("is_own or shorter")
-    pairs = left.join(right, ["centre", "is_own", "shingle"]).where("of_x <> of_y and (linked or x < y) and (is_own or room >= over)")
-    return pairs.select(F.least("x", "y").alias("rep"), F.greatest("x", "y").alias("centre")).distinct()
+    need = WHOLE * (F.size(own) + F.size(lacked)) - REST * F.size("shingles")
+    member = F.struct("rep", F.coalesce("component", "rep").alias("component"), "linked", need.alias("need"))
+    near = save_table(near.select("centre", member.alias("m"), own.alias("own"), lacked.alias("lacked")), "star-differences")
+
+    alone = near.select("centre", "m", F.lit(True).alias("is_own"), F.explode("own").alias("shingle"))
+    differences = alone.union(near.select("centre", "m", F.lit(False), F.explode("lacked")))
+    met = ["centre", "is_own", "shingle"]
+    shared = differences.groupBy(*met).agg(F.count("*").alias("members")).where("members > 1")
+    from_the_end = Window.partitionBy("centre", "m.rep").orderBy(F.desc("members"), "is_own", "shingle")
+    placed = save_table(differences.join(shared, met).select(*met, "m", F.row_number().over(from_the_end).alias("left")), "shared-differences")
+
+    one = placed.where("not m.linked").select(*met, F.col("m").alias("x"), F.col("left").alias("left_x"))
+    other = placed.select(*met, F.col("m").alias("y"), F.col("left").alias("left_y"))
+    enough = 2 * WHOLE * F.least("left_x", "left_y") >= F.col("x.need") + F.col("y.need")
+    pairs = one.join(other, met).where(enough & F.expr("x.component <> y.component and (y.linked or x.rep < y.rep)"))
+    return pairs.select(F.least("x.rep", "y.rep").alias("rep"), F.greatest("x.rep", "y.rep").alias("centre")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
