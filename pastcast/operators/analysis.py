@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pastcast.operators import dense_search
@@ -67,25 +67,22 @@ def backtest(series: DataFrame, m: int, n_hist: int, h: int, n_eval: int) -> Dat
         .select("symb", "e", "scaled", first.alias("cand_lo"), (first + (n_hist - m)).alias("cand_hi"))
     )
     chosen = dense_search.best_windows(q, wins, ["e"])
-    dates = wins.select("symb", "start_idx", "start_ts")
-    best = chosen.join(dates, ["symb", "start_idx"])
-    px = series.select("symb", "idx", "ts", "price")
-    out = (
-        best.withColumn("_after", F.col("start_idx") + (m - 1 + h))
-        .withColumn("_wlast", F.col("start_idx") + (m - 1))
-        .withColumn("_later", F.col("e") + h)
-        .join(px.select("symb", F.col("idx").alias("e"), F.col("ts").alias("eval_date"), F.col("price").alias("_pe")), ["symb", "e"])
-        .join(px.select("symb", F.col("idx").alias("_later"), F.col("price").alias("_pl")), ["symb", "_later"])
-        .join(px.select("symb", F.col("idx").alias("_wlast"), F.col("price").alias("_pw")), ["symb", "_wlast"])
-        .join(px.select("symb", F.col("idx").alias("_after"), F.col("price").alias("_pa")), ["symb", "_after"])
-    )
-    return out.select(
+    # A symbol's bars are bounded by the trading calendar, so they fit one array.
+    bars = series.groupBy("symb").agg(F.sort_array(F.collect_list(F.struct("idx", "ts", "price"))).alias("bars"))
+
+    def bar(idx: Column) -> Column:
+        return F.get("bars", idx)
+
+    def change(idx: Column) -> Column:
+        return bar(idx + h)["price"] / bar(idx)["price"] - 1
+
+    return chosen.join(bars, "symb").select(
         "symb",
-        "eval_date",
-        F.col("start_ts").alias("match_date"),
+        bar(F.col("e"))["ts"].alias("eval_date"),
+        bar(F.col("start_idx"))["ts"].alias("match_date"),
         "similarity",
-        (F.col("_pa") / F.col("_pw") - 1).alias("match_ret"),
-        (F.col("_pl") / F.col("_pe") - 1).alias("actual_ret"),
+        change(F.col("start_idx") + (m - 1)).alias("match_ret"),
+        change(F.col("e")).alias("actual_ret"),
     )
 
 

@@ -12,7 +12,7 @@ from pastcast.operators import analysis, bounds, dense_search, matrix, shapes
 from pastcast.operators import search as search_ops
 from pastcast.operators import windows as window_ops
 from pastcast.plans import inputs, search_jobs
-
+from pastcast.session import materialize
 
 
 def _scaled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def observation_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matrix.correlation_matrix(explode_observations(spark, data_dir))
+    """Pearson correlation of every pair of a symbol's query (slot 0) and windows (slot i + 1)."""
+    return matrix.correlation_matrix(_scaled_windows(spark, data_dir), inputs.queries(spark, data_dir))
 
 
 def motif_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def analog_forecast(spark: SparkSession, data_dir: str, k: int = 5, h: int = 20)
 
 def pattern_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the search on each symbol's last 60 evaluation days of clean bars."""
-    series = inputs.history(spark, data_dir, n_max=None)
+    series = materialize(inputs.history(spark, data_dir, n_max=None))
     return analysis.backtest(series, M_DEFAULT, N_DEFAULT, h=5, n_eval=60)
 
 
@@ -146,7 +147,7 @@ def shape_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
 
 def direction_classifier(spark: SparkSession, data_dir: str, h: int = 5) -> DataFrame:
     """Probability that each symbol's price rises over the next h bars, from its query's shape."""
-    hist = inputs.history(spark, data_dir, n_max=None)
+    hist = materialize(inputs.history(spark, data_dir, n_max=None))
     windows = window_ops.scale_windows(window_ops.sliding_windows(hist, M_DEFAULT))
     train = shapes.labelled_windows(windows, hist, M_DEFAULT, h)
     scored, _ = shapes.direction_classifier(train, inputs.queries(spark, data_dir))

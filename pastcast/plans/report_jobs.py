@@ -22,6 +22,13 @@ def _best(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_ops.best_window(search_jobs.scores(spark, data_dir))
 
 
+def _searched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Best windows with the history and queries they come from; each table is read once."""
+    history = materialize(inputs.history(spark, data_dir))
+    queries = materialize(inputs.queries(spark, data_dir))
+    return search_ops.search(queries, window_ops.prepared_windows(history, M_DEFAULT), M_DEFAULT), history, queries
+
+
 def attach_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every best match with the symbol's current display name (NULL if none)."""
     best = _best(spark, data_dir).select("symb", "start_idx", "similarity")
@@ -30,14 +37,15 @@ def attach_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history bars of each best window: symb, j, hist_date (yyyyMMdd), hist_price."""
-    rows = report_ops.matched_bars(_best(spark, data_dir), inputs.history(spark, data_dir), M_DEFAULT)
+    best, history, _ = _searched(spark, data_dir)
+    rows = report_ops.matched_bars(best, history, M_DEFAULT)
     return rows.select("symb", "j", yyyymmdd(F.col("hist_ts")).alias("hist_date"), F.col("hist_price").cast("double"))
 
 
 def align_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query and best match side by side, one row per bar."""
-    rows = report_ops.matched_bars(_best(spark, data_dir), inputs.history(spark, data_dir), M_DEFAULT)
-    rows = report_ops.align(rows, inputs.queries(spark, data_dir))
+    best, history, queries = _searched(spark, data_dir)
+    rows = report_ops.align(report_ops.matched_bars(best, history, M_DEFAULT), queries)
     return rows.select(
         "symb",
         "j",
@@ -50,9 +58,10 @@ def align_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date labels of each best window and of its query, as two arrays."""
-    rows = report_ops.matched_bars(_best(spark, data_dir), inputs.history(spark, data_dir), M_DEFAULT)
+    best, history, queries = _searched(spark, data_dir)
+    rows = report_ops.matched_bars(best, history, M_DEFAULT)
     packed = rows.groupBy("symb").agg(F.sort_array(F.collect_list(F.struct("j", "hist_ts"))).alias("_bars"))
-    q = inputs.queries(spark, data_dir).select("symb", F.col("labels").alias("rt_labels"))
+    q = queries.select("symb", F.col("labels").alias("rt_labels"))
     return packed.join(q, "symb").select(
         "symb", F.transform("_bars", lambda b: yyyymmdd(b["hist_ts"])).alias("hist_labels"), "rt_labels"
     )
@@ -60,8 +69,9 @@ def matched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best matches whose window shares trade dates with the query it is compared to."""
-    rows = report_ops.matched_bars(_best(spark, data_dir), inputs.history(spark, data_dir), M_DEFAULT)
-    q = inputs.queries(spark, data_dir).select("symb", "labels")
+    best, history, queries = _searched(spark, data_dir)
+    rows = report_ops.matched_bars(best, history, M_DEFAULT)
+    q = queries.select("symb", "labels")
     shared = rows.join(q, "symb").groupBy("symb", "start_idx").agg(
         F.sum(F.array_contains("labels", yyyymmdd(F.col("hist_ts"))).cast("int")).cast("int").alias("n_shared")
     )
@@ -70,10 +80,7 @@ def query_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch now-versus-then report over all messages and the clean bar history."""
-    queries = materialize(inputs.queries(spark, data_dir))
-    history = materialize(inputs.history(spark, data_dir))
-    windows = window_ops.prepared_windows(history, M_DEFAULT)
-    best = search_ops.search(queries, windows, M_DEFAULT)
+    best, history, queries = _searched(spark, data_dir)
     return report_ops.report_rows(best, history, queries, inputs.names(spark, data_dir), M_DEFAULT, date_history=True)
 
 
@@ -96,18 +103,19 @@ def batch_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol seen in the bars or the messages: can it be searched, and if not, why."""
-    hist = inputs.history(spark, data_dir).groupBy("symb").agg(F.count(F.lit(1)).cast("int").alias("n_hist"))
-    latest = query_ops.latest_summary(inputs.latest(spark, data_dir)).select(
-        "symb", F.col("n_bars").alias("n_query")
-    )
-    queries = inputs.queries(spark, data_dir).select("symb", F.col("scaled").isNull().alias("flat_query"))
+    history = materialize(inputs.history(spark, data_dir))
+    snapshots = materialize(inputs.latest(spark, data_dir))
+    scaled = query_ops.scale_query(snapshots, M_DEFAULT)
+    pairs = search_ops.pair_candidates(scaled, window_ops.prepared_windows(history, M_DEFAULT))
+    hist = history.groupBy("symb").agg(F.count(F.lit(1)).cast("int").alias("n_hist"))
+    latest = query_ops.latest_summary(snapshots).select("symb", F.col("n_bars").alias("n_query"))
+    queries = scaled.select("symb", F.col("scaled").isNull().alias("flat_query"))
     scored = (
-        search_jobs.scores(spark, data_dir)
+        search_ops.score(pairs, M_DEFAULT)
         .groupBy("symb")
         .agg(F.max(F.col("similarity").isNotNull().cast("int")).alias("any_score"))
     )
-    clean_symbols = inputs.clean(spark, data_dir).select("symb").distinct()
-    symbols = clean_symbols.unionByName(latest.select("symb")).distinct()
+    symbols = hist.select("symb").unionByName(latest.select("symb")).distinct()
     j = (
         symbols.join(hist, "symb", "left")
         .join(latest, "symb", "left")

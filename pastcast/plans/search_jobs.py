@@ -10,6 +10,7 @@ from pastcast.operators import queries as query_ops
 from pastcast.operators import search as search_ops
 from pastcast.operators import windows as window_ops
 from pastcast.plans import inputs
+from pastcast.session import materialize
 
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +77,11 @@ def top_k_matches(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def multi_length_search(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (10, 20, 40, 59)) -> DataFrame:
     """The best window per symbol for several query lengths in one plan.
 
-    The history is indexed once; each length adds its own windows and
+    The history and the latest snapshots are computed once; each length adds its own windows and
     queries, tagged with ``m``, and one ranking per (symb, m) picks the best.
     """
-    hist = inputs.history(spark, data_dir)
-    latest = inputs.latest(spark, data_dir)
+    hist = materialize(inputs.history(spark, data_dir))
+    latest = materialize(inputs.latest(spark, data_dir))
     parts = []
     for m in lengths:
         w = window_ops.prepared_windows(hist, m).withColumn("m", F.lit(m))

@@ -11,7 +11,7 @@ from pastcast.plans import inputs
 from pastcast.sources import history_json
 from pastcast.sources import names as name_source
 from pastcast.sources.tables import read_table
-from pastcast.session import fresh_dir
+from pastcast.session import fresh_dir, save_table
 
 
 def history_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,8 @@ def history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     symbols that appear in it; a full outer join on (symb, label) then shows
     days present on one side only and days whose prices differ.
     """
-    left = history_json.unpivot_prices(inputs.history_lines(spark, data_dir)).select(
-        "symb", "bar_label", F.col("price").alias("json_price")
-    )
+    left = history_json.unpivot_prices(inputs.history_lines(spark, data_dir))
+    left = save_table(left.select("symb", "bar_label", F.col("price").alias("json_price")), "history-prices")
     lo = left.select(F.min("bar_label")).scalar()
     hi = left.select(F.max("bar_label")).scalar()
     right = inputs.clean(spark, data_dir).select(
