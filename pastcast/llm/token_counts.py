@@ -92,7 +92,10 @@ class TokenCounter:
     def __init__(self, vocabulary: str) -> None:
         spec = json.loads(vocabulary)
         letters = _byte_letters()
-        raw = lambda token: bytes(letters[c] for c in token)
+
+        def raw(token: str) -> bytes:
+            return bytes(letters[c] for c in token)
+
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.ranks = {(raw(a), raw(b)): k for k, (a, b) in enumerate(merges)}
         self.made = {a + b: (k, a, b) for (a, b), k in self.ranks.items()}

@@ -20,7 +20,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words in a host or path that mark a page as unwanted when no site rule speaks.
 BLOCK_WORDS = (
     "casino", "bets", "poker", "gambling", "adult", "porn", "xxx", "pills", "viagra", "spam", "ads", "torrent", "warez",
-)
+)
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         return F.struct(
             F.lit(r.is_site).alias("is_site"), F.lit(len(r.name)).alias("size"), F.lit(r.name).alias("name"),
             F.lit(r.allow).alias("allow"), F.lit(r.pattern).alias("pattern"),
-        )
+        )
 
     filed = {t: rs for t, rs in index.items() if rs}
     if not filed:

@@ -8,7 +8,9 @@ from pastcast.llm.decontamination import benchmark_matches, drop_contaminated
 
 
 def brute_force(text, items):
-    split = lambda t: re.findall("[a-z0-9é]+", (t or "").lower())
+    def split(t):
+        return re.findall("[a-z0-9é]+", (t or "").lower())
+
     words, hit, found = split(text), set(), set()
     for i, item in items:
         item = split(item)
