@@ -2,10 +2,12 @@
 
 Texts are tokenized, joined by an end mark and cut into sequences of equal
 length.  A keyed Feistel permutation, walked until it lands in range, gives
-every sequence its slot in the global order, so no shuffle of the order itself
-is stored.  Each shard file holds a range of slots at a fixed stride: slot
-``s`` is at byte ``(s % per_shard) * stride`` of shard ``s // per_shard``, and
-training can resume at any slot with one seek.
+every sequence its place in the order, so no table of the order is stored.
+The places are wider than the number of sequences, which is therefore not
+needed beforehand: texts are tokenized once and their ids shuffled once.  Each
+shard file holds one range of places at a fixed stride, and a sequence's slot
+is its rank in the whole order.  Training can resume at any slot with one
+seek, at ``byte_offset`` of its shard.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 import pyarrow.fs
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pastcast.llm.secrets import SPLIT, load_ranks
@@ -26,8 +28,12 @@ from pastcast.llm.shared import Shared
 from pastcast.session import save_table
 
 SEQUENCE_TOKENS = 512
-PER_SHARD = 32_768
+#: Bytes of text in a shard; about half as many bytes of token ids.
+SHARD_TEXT = 64 << 20
 END = 50_256
+#: Numbers for the sequences of one input partition, and for all of them.
+PER_PART = 10**9
+PLACES = PER_PART * 10**6
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -63,11 +69,15 @@ class Encoder:
 
 
 def _sequences(docs: DataFrame, vocabulary_path: str, length: int) -> DataFrame:
-    """part, number, doc_ids, n_tokens, tokens: each input partition packed into sequences of ``length`` ids."""
+    """number, doc_ids, n_tokens, tokens: each input partition packed into sequences of ``length`` ids.
+
+    Rows are sorted first, so a task that runs again packs the same sequences.
+    """
+    columns = ["number", "doc_ids", "n_tokens", "tokens"]
     shared = Shared(docs.sparkSession, Encoder(load_ranks(vocabulary_path)))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, number = TaskContext.get().partitionId(), 0
+        number = TaskContext.get().partitionId() * PER_PART
         rest, owners = np.empty(0, "<u2"), []
         for batch in batches:
             rows = []
@@ -77,17 +87,17 @@ def _sequences(docs: DataFrame, vocabulary_path: str, length: int) -> DataFrame:
                 rest, owners = np.concatenate([rest, shared.get().ids(text)]), [*owners, doc_id]
                 whole = len(rest) // length
                 for k in range(whole):
-                    rows.append((part, number, owners, length, rest[k * length : (k + 1) * length].tobytes()))
+                    rows.append((number, owners, length, rest[k * length : (k + 1) * length].tobytes()))
                     number, owners = number + 1, owners[-1:]
                 rest = rest[whole * length :]
                 owners = owners if len(rest) else []
-            yield pd.DataFrame(rows, columns=["part", "number", "doc_ids", "n_tokens", "tokens"])
+            yield pd.DataFrame(rows, columns=columns)
         if len(rest):
             padded = np.append(rest, np.full(length - len(rest), END, "<u2"))
-            yield pd.DataFrame([(part, number, owners, len(rest), padded.tobytes())], columns=["part", "number", "doc_ids", "n_tokens", "tokens"])
+            yield pd.DataFrame([(number, owners, len(rest), padded.tobytes())], columns=columns)
 
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return ids.mapInPandas(pack, "part int, number long, doc_ids array<long>, n_tokens int, tokens binary")
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").sortWithinPartitions("doc_id", "text")
+    return ids.mapInPandas(pack, "number long, doc_ids array<long>, n_tokens int, tokens binary")
 
 
 def write_training_shards(
@@ -96,7 +106,7 @@ def write_training_shards(
     out_dir: str,
     key: int = 2024,
     length: int = SEQUENCE_TOKENS,
-    per_shard: int = PER_SHARD,
+    shard_text: int = SHARD_TEXT,
 ) -> DataFrame:
     """Write the shards below ``out_dir`` and return one row per sequence.
 
@@ -107,40 +117,40 @@ def write_training_shards(
     same bytes to the same place.  ``out_dir`` must be a new folder on a file
     system that every executor reaches.
     """
-    spark = docs.sparkSession
-    sequences = save_table(_sequences(docs, vocabulary_path, length), "sequences")
-    # One row per input partition: where its sequences begin in the global count.
-    parts = sequences.groupBy("part").agg(F.count("*").alias("n")).toPandas().sort_values("part")
-    total = int(parts.n.sum())
-    starts = parts.assign(start=parts.n.cumsum() - parts.n)[["part", "start"]]
-    offsets = spark.createDataFrame(starts.astype({"part": "int32", "start": "int64"}), "part int, start long")
-
-    def slots(index: pd.Series) -> pd.Series:
-        return pd.Series(permute(index.to_numpy(), total, key))
-
-    index = F.col("start") + F.col("number")
-    ordered = sequences.join(F.broadcast(offsets), "part").withColumn("slot", F.pandas_udf(slots, "long")(index))
-    shards = max(1, -(-total // per_shard))
-    ranged = ordered.select("slot", "doc_ids", "n_tokens", "tokens").repartitionById(
-        shards, F.floor(F.col("slot") / per_shard).cast("int")
-    )
+    text_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    shards = max(1, -(-text_bytes // shard_text))
+    width = -(-PLACES // shards)
+
+    def places(numbers: pd.Series) -> pd.Series:
+        return pd.Series(permute(numbers.to_numpy(), PLACES, key))
+
+    placed = _sequences(docs, vocabulary_path, length).withColumn("place", F.pandas_udf(places, "long")("number"))
+    ranged = placed.select("place", "doc_ids", "n_tokens", "tokens").repartitionById(shards, F.expr(f"int(place div {width})"))
     stride = 2 * length
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = pyarrow.fs.FileSystem.from_uri(out_dir) if "://" in out_dir or out_dir.startswith("file:") else (pyarrow.fs.LocalFileSystem(), out_dir)
         files.create_dir(root, recursive=True)
-        name, stream = None, None
+        name, stream, written = None, None, 0
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
         for rows in batches:
             if stream is None and len(rows):
-                name = f"shard-{rows.slot.iloc[0] // per_shard:08d}.bin"
+                name = f"shard-{rows.place.iloc[0] // width:08d}.bin"
                 stream = files.open_output_stream(draft)
             for tokens in rows.tokens:
                 stream.write(tokens)
-            yield rows.assign(shard=name, byte_offset=rows.slot % per_shard * stride)[["slot", "shard", "byte_offset", "n_tokens", "doc_ids"]]
+            position = np.arange(written, written + len(rows))
+            written += len(rows)
+            yield rows.assign(shard=name, position=position)[["shard", "position", "n_tokens", "doc_ids"]]
         if stream is not None:
             stream.close()
             files.move(draft, f"{root}/{name}")
 
-    schema = "slot long, shard string, byte_offset long, n_tokens int, doc_ids array<long>"
-    return save_table(ranged.sortWithinPartitions("slot").mapInPandas(write, schema), "shard-index")
+    schema = "shard string, position long, n_tokens int, doc_ids array<long>"
+    index = save_table(ranged.sortWithinPartitions("place").mapInPandas(write, schema), "shard-index")
+    # One row per shard: the slot of its first sequence.
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = index.groupBy("shard").agg(F.count("*").alias("n"))
+    firsts = sizes.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    slot, offset = F.col("first") + F.col("position"), F.col("position") * stride
+    return index.join(firsts, "shard").select(slot.alias("slot"), "shard", offset.alias("byte_offset"), "n_tokens", "doc_ids")
