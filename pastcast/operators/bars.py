@@ -10,6 +10,7 @@ with the size of the feed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,10 @@ def clean_bars(daily_bars: DataFrame) -> DataFrame:
     once.  A winning row without a price removes the day (an older price is
     not used).  Columns: symb, trade_date, price (double), volume, loaded_at.
     """
-    v = _versions(daily_bars)
+    return _valid(_versions(daily_bars))
+
+
+def _valid(v: DataFrame) -> DataFrame:
     return v.filter((F.col("_rank") == 1) & F.col("close_price").isNotNull()).select(
         "symb",
         "trade_date",
@@ -50,7 +54,10 @@ def rejected_bars(daily_bars: DataFrame) -> DataFrame:
     load of a day that was loaded again, 'null_price' for a winning row
     without a price.
     """
-    v = _versions(daily_bars)
+    return _rejected(_versions(daily_bars))
+
+
+def _rejected(v: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("_rank") == 1, F.when(F.col("close_price").isNull(), F.lit("null_price")))
         .when(F.col("loaded_at") == F.col("_newest"), F.lit("repeat"))
@@ -66,10 +73,15 @@ def rejected_bars(daily_bars: DataFrame) -> DataFrame:
 def write_clean_bars(daily_bars: DataFrame, clean_path: str, rejects_path: str) -> None:
     """Write the clean bars table and the set-aside rows, each clustered by symbol.
 
-    Both paths must not exist yet; nothing already there is replaced.
+    Both paths must not exist yet; nothing already there is replaced.  The
+    feed is read and shuffled once for both.
     """
-    clean_bars(daily_bars).sortWithinPartitions("symb", "trade_date").write.parquet(clean_path)
-    rejected_bars(daily_bars).write.parquet(rejects_path)
+    versions = _versions(daily_bars).persist(StorageLevel.DISK_ONLY)
+    try:
+        _valid(versions).sortWithinPartitions("symb", "trade_date").write.parquet(clean_path)
+        _rejected(versions).write.parquet(rejects_path)
+    finally:
+        versions.unpersist()
 
 
 def latest_loads(loads: DataFrame) -> DataFrame:

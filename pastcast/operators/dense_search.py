@@ -7,10 +7,11 @@ cogrouped pandas function: with the rows centred and normalised, all scores
 of the group are one product Q @ W.T, and the best window of each query is an
 arg-max over the rounded scores.
 
-A symbol's queries are split into buckets of at most ``bucket_size``; the
-symbol's windows are copied to each of its buckets, so no group grows with
-the number of intervals, however heavily one symbol is quoted.  Symbols with
-few queries get one bucket and no copies.
+While no symbol has more than ``bucket_size`` queries, groups are formed by
+symbol alone, so windows kept partitioned by symbol stay where they are and
+only queries move.  Otherwise a symbol's queries are split into buckets of at
+most that size and its windows are copied to each of them, so no group grows
+with the number of intervals, however heavily one symbol is quoted.
 """
 
 from __future__ import annotations
@@ -61,7 +62,8 @@ def best_windows(queries: DataFrame, windows: DataFrame, carry: list[str], bucke
     Ties in the 9-decimal score go to the smallest start_idx (arg-max takes
     the first); flat queries and flat windows are never scored.  When the
     queries carry ``cand_lo`` and ``cand_hi``, only windows with a start in
-    that range are candidates for that query.
+    that range are candidates for that query.  Queries are counted first, so
+    costly ones should be stored by the caller.
     """
     ranges = [c for c in ("cand_lo", "cand_hi") if c in queries.columns]
     # Fresh aliases, so queries and windows cut from one DataFrame do not clash.
@@ -69,23 +71,23 @@ def best_windows(queries: DataFrame, windows: DataFrame, carry: list[str], bucke
         *[F.col(c).alias(c) for c in ["symb", *carry, *ranges]], F.col("scaled").alias("q_scaled")
     )
     counts = q.groupBy("symb").agg(F.count(F.lit(1)).alias("_n"))
-    n_buckets = F.ceil(F.col("_n") / F.lit(bucket_size)).cast("int")
-    q = q.join(counts, "symb").withColumn(
-        "_bucket", F.pmod(F.xxhash64(*carry) if carry else F.lit(0), n_buckets).cast("int")
-    ).drop("_n")
-    w = (
-        windows.filter(F.col("scaled").isNotNull())
-        .select(*[F.col(c).alias(c) for c in ["symb", "start_idx", "scaled"]])
-        .join(counts, "symb")
-        .withColumn("_bucket", F.explode(F.sequence(F.lit(0), n_buckets - 1)))
-        .drop("_n")
-    )
+    w = windows.filter(F.col("scaled").isNotNull()).select(*[F.col(c).alias(c) for c in ["symb", "start_idx", "scaled"]])
+    if counts.filter(F.col("_n") > bucket_size).isEmpty():
+        keys = ["symb"]
+        w = w.join(counts, "symb", "left_semi")
+    else:
+        keys = ["symb", "_bucket"]
+        n_buckets = F.ceil(F.col("_n") / F.lit(bucket_size)).cast("int")
+        q = q.join(counts, "symb").withColumn(
+            "_bucket", F.pmod(F.xxhash64(*carry) if carry else F.lit(0), n_buckets).cast("int")
+        ).drop("_n")
+        w = w.join(counts, "symb").withColumn("_bucket", F.explode(F.sequence(F.lit(0), n_buckets - 1))).drop("_n")
     schema = ", ".join(
         ["symb string"] + [f"{c} {t}" for c, t in queries.select(*carry).dtypes] + ["start_idx int", "similarity double"]
     )
     return (
-        w.groupBy("symb", "_bucket")
-        .cogroup(q.groupBy("symb", "_bucket"))
+        w.groupBy(*keys)
+        .cogroup(q.groupBy(*keys))
         .applyInPandas(lambda wp, qp: _best(wp, qp, carry), schema)
     )
 

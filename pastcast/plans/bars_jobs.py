@@ -23,17 +23,19 @@ def bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each merge reads the current table and the new loads, keeps the newest
     row per (symb, trade_date), and writes the result as the table's next
-    version; rerunning a load changes nothing.
+    version; rerunning a load changes nothing.  The feed is read once, into
+    one folder per load year.
     """
     from pastcast.operators.merge import BarsTable
 
-    feed = inputs.daily_bars(spark, data_dir)
+    staged = fresh_dir(spark, "loads")
+    feed = inputs.daily_bars(spark, data_dir).withColumn("load_year", F.year("loaded_at"))
+    feed.write.partitionBy("load_year").parquet(staged)
+    loads = spark.read.schema(feed.schema).parquet(staged)
     table = BarsTable(spark, fresh_dir(spark, "bars-table"))
-    years = [r[0] for r in feed.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
-    for y in years:
-        table.merge(feed.filter(F.year("loaded_at") == y))
-    if years:
-        table.merge(feed.filter(F.year("loaded_at") == years[-1]))
+    years = [r[0] for r in loads.select("load_year").distinct().orderBy("load_year").collect()]
+    for y in [*years, *years[-1:]]:
+        table.merge(loads.filter(F.col("load_year").eqNullSafe(y)))
     return table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pastcast import M_DEFAULT, N_DEFAULT
+from pastcast import BATCH_SECONDS, M_DEFAULT, N_DEFAULT
 from pastcast.operators import windows as window_ops
 from pastcast.operators.intervals import interval_queries, interval_report, with_interval
 from pastcast.plans import inputs
@@ -65,17 +65,17 @@ def history_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_json_history(spark, inputs.history_lines(spark, data_dir), out).select(*WINDOW_COLUMNS)
 
 
-def _prepared(spark: SparkSession, data_dir: str, source: str, work: str) -> PreparedHistory:
+def _prepared(spark: SparkSession, data_dir: str, source: str, work: str, m: int, n: int) -> PreparedHistory:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if source == "json":
-        table = prepare_json_history(spark, inputs.history_lines(spark, data_dir), f"{work}/history")
+        table = prepare_json_history(spark, inputs.history_lines(spark, data_dir), f"{work}/history", m)
         wins = table.select(
             "symb", "start_idx", F.col("start_label").alias("start_ts"), F.col("end_label").alias("end_ts"),
             "prices", "scaled", "w_sum", "w_norm",
         )
         return PreparedHistory.keep(wins, inputs.json_history(spark, data_dir), False, parts)
-    hist = inputs.history(spark, data_dir, N_DEFAULT)
-    return PreparedHistory.keep(window_ops.prepared_windows(hist, M_DEFAULT), hist, True, parts)
+    hist = inputs.history(spark, data_dir, n)
+    return PreparedHistory.keep(window_ops.prepared_windows(hist, m), hist, True, parts)
 
 
 def run_report_stream(
@@ -85,13 +85,21 @@ def run_report_stream(
     interrupt=None,
     paths: ReportStreamPaths | None = None,
     max_files_per_trigger: int | None = None,
+    m: int = M_DEFAULT,
+    n: int = N_DEFAULT,
+    seconds: int = BATCH_SECONDS,
 ) -> ReportStreamPaths:
-    """Run the report stream over the quote table until it is drained; return its paths."""
+    """Run the report stream over the quote table until it is drained; return its paths.
+
+    ``m`` is the length of queries and windows, ``seconds`` that of the
+    intervals.  With ``source="bars"`` the history is each symbol's last ``n``
+    bars; the JSON history is used as it is.
+    """
     base = fresh_dir(spark, "report-stream")
     paths = paths or ReportStreamPaths(f"{base}/out", f"{base}/checkpoint", f"{base}/work")
-    prepared = _prepared(spark, data_dir, source, paths.work)
+    prepared = _prepared(spark, data_dir, source, paths.work, m, n)
     try:
-        writer = ReportBatchWriter(spark, prepared, inputs.names(spark, data_dir), paths, interrupt=interrupt)
+        writer = ReportBatchWriter(spark, prepared, inputs.names(spark, data_dir), paths, m, interrupt, seconds)
         records = stream_table(spark, data_dir, "quote_messages", max_files_per_trigger)
         q = start_report_stream(records, writer, AVAILABLE_NOW)
         q.awaitTermination()
@@ -115,15 +123,17 @@ def stream_static_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_pattern_report(spark, data_dir)
 
 
-def batch_interval_report(spark: SparkSession, data_dir: str, source: str = "json") -> DataFrame:
+def batch_interval_report(
+    spark: SparkSession, data_dir: str, source: str = "json", m: int = M_DEFAULT, seconds: int = BATCH_SECONDS
+) -> DataFrame:
     """The report of every interval computed in one batch plan over the whole table."""
-    snaps = with_interval(messages.snapshots(inputs.records(spark, data_dir), dedup=False))
+    snaps = with_interval(messages.snapshots(inputs.records(spark, data_dir), dedup=False), seconds)
     if source == "json":
         hist, dated = materialize(inputs.json_history(spark, data_dir)), False
     else:
         hist, dated = materialize(inputs.history(spark, data_dir)), True
-    wins = window_ops.prepared_windows(hist, M_DEFAULT)
-    return interval_report(snaps, wins, hist, inputs.names(spark, data_dir), M_DEFAULT, dated)
+    wins = window_ops.prepared_windows(hist, m)
+    return interval_report(snaps, wins, hist, inputs.names(spark, data_dir), m, dated)
 
 
 def stream_equals_batch(spark: SparkSession, data_dir: str) -> DataFrame:

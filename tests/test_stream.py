@@ -8,8 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import compare
-from pastcast.plans import stream_jobs
-from pastcast.streaming.report_stream import ReportStreamPaths, read_report_folders
+from pastcast.operators.dense_search import best_windows
+from pastcast.operators.windows import prepared_windows
+from pastcast.plans import inputs, stream_jobs
+from pastcast.session import materialize
+from pastcast.streaming.report_stream import PreparedHistory, ReportStreamPaths, read_report_folders
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +71,32 @@ def test_rerun_changes_nothing(spark, split_tables, tmp_path):
     assert _rows(read_report_folders(spark, paths.output)) == first
 
 
+def test_query_length_and_interval_can_be_set(spark, split_tables, tmp_path):
+    paths = stream_jobs.run_report_stream(spark, split_tables, paths=_paths(tmp_path), m=20, seconds=7200)
+    streamed = read_report_folders(spark, paths.output)
+    batch = stream_jobs.batch_interval_report(spark, split_tables, m=20, seconds=7200)
+    assert _rows(streamed) == _rows(batch.select(*streamed.columns))
+    counts = streamed.groupBy("batch_start").count().collect()
+    assert counts and all(r["count"] % 20 == 0 and r["batch_start"].timestamp() % 7200 == 0 for r in counts)
+
+
+def test_kept_windows_are_not_shuffled_by_a_trigger(spark, split_tables):
+    hist = inputs.history(spark, split_tables)
+    kept = PreparedHistory.keep(prepared_windows(hist, 59), hist, True, 8)
+    try:
+        queries = materialize(inputs.queries(spark, split_tables))
+        best = best_windows(queries, kept.windows, [])
+        assert best.count() > 0
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        above, cached = plan.split("InMemoryTableScan", 1)[0].splitlines(), "InMemoryTableScan" in plan
+        group = next(i for i, line in enumerate(above) if "FlatMapCoGroupsInPandas" in line)
+        assert cached and not any("Exchange" in line for line in above[group:])
+        split = best_windows(queries, kept.windows, [], bucket_size=0.5)
+        assert _rows(split) == _rows(best)
+    finally:
+        kept.release()
+
+
 def test_latest_snapshot_state_equals_batch(spark, split_tables):
     from pastcast.plans import message_jobs
 
