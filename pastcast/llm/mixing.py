@@ -2,9 +2,10 @@
 
 Documents are counted into cells (source, language, topic) by their tokens.
 Raking scales the cells until each margin has its target shares.  The factor
-of a cell, over the largest factor, is the probability to keep a document:
-the largest sample without repeats whose expected token shares are the raked
-ones.
+of a cell times the share of tokens to sample is the probability to keep a
+document.  A cell cannot give more than all its documents, so a rare one would
+hold the whole sample down; it is kept whole instead, and the others are raked
+to make up for it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ MARGINS = ("source", "lang", "topic")
 NONE = "(none)"
 #: Targets are listed by people; a source column with more values must be grouped first.
 MAX_CELLS = 1_000_000
+#: Factors without a limit, and how far one may grow beyond its limit while raking.
+UNLIMITED, SATURATED = 1e100, 1e9
 
 #: The first topic whose pattern a text has; the rest is prose.
 TOPIC_PATTERNS = {
@@ -39,8 +42,10 @@ def tempered(shares: pd.Series, power: float) -> pd.Series:
     return raised / raised.sum()
 
 
-def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], rounds: int = 200, tolerance: float = 1e-9) -> pd.Series:
-    """The factor of every cell after proportional fitting of ``tokens`` to the target shares.
+def rake(
+    cells: pd.DataFrame, targets: dict[str, pd.Series], most: float = UNLIMITED, rounds: int = 200, tolerance: float = 1e-9
+) -> pd.Series:
+    """The factor of every cell, up to ``most``, after proportional fitting of ``tokens`` to the target shares.
 
     A target value without tokens is left out and the others are scaled up; a
     value without a target keeps no tokens.  If the margins contradict each
@@ -48,26 +53,56 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], rounds: int = 200,
     bring them.
     """
     share = cells.tokens / cells.tokens.sum()
-    weight = share.copy()
+    factor = (share > 0).astype(float)
     for _ in range(rounds):
-        before = weight
+        before = factor.clip(upper=most)
         for margin, wanted in targets.items():
-            held = weight.groupby(cells[margin]).sum()
+            held = (share * factor.clip(upper=most)).groupby(cells[margin]).sum()
             wanted = wanted.reindex(held.index).fillna(0.0).where(held > 0, 0.0)
-            weight = weight * cells[margin].map(wanted / wanted.sum() / held.where(held > 0, 1.0))
-        if (weight - before).abs().max() < tolerance:
+            factor = factor * cells[margin].map(wanted / wanted.sum() / held.where(held > 0, 1.0))
+            factor = factor.clip(upper=most * SATURATED)
+        if (share * (factor.clip(upper=most) - before)).abs().max() < tolerance:
             break
-    return (weight / share.where(share > 0, 1.0)).where(share > 0, 0.0)
+    return factor.clip(upper=most)
+
+
+def largest_gap(cells: pd.DataFrame, factor: pd.Series, targets: dict[str, pd.Series]) -> float:
+    """The largest difference between a target share and the share that the factors give."""
+    gaps = [0.0]
+    for margin, wanted in targets.items():
+        held = (cells.tokens * factor).groupby(cells[margin]).sum()
+        wanted = wanted.reindex(held.index).fillna(0.0)
+        gaps.append((held / held.sum() - wanted / wanted.sum()).abs().max())
+    return max(gaps)
+
+
+def cell_probabilities(cells: pd.DataFrame, targets: dict[str, pd.Series], given: set[str], sample: float) -> pd.Series:
+    """The probability to keep a document of each cell.
+
+    The sample is the largest one with the raked shares, if that holds
+    ``sample`` of the tokens.  Otherwise cells are limited to what they have;
+    the sample only gets smaller as far as the targets of the ``given`` margins
+    need it.
+    """
+    exact = rake(cells, targets)
+    while sample * exact.max() > 1:
+        factor = rake(cells, targets, most=1 / sample)
+        if largest_gap(cells, factor, {m: targets[m] for m in given}) < 1e-7:
+            return factor * sample
+        sample *= 0.8
+    return exact / exact.max()
 
 
 def mixing_probabilities(
-    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.85, seed: int = 11
+    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.85, seed: int = 11, sample: float = 0.5
 ) -> DataFrame:
     """The documents with a struct column ``mix``: source, lang, topic, tokens, probability, kept.
 
     ``targets`` maps a margin to target shares; margins without one get their
-    own token shares tempered by ``power``.  Tokens are words between white
-    space.  Null values form a group of their own; null and blank texts have
+    own token shares tempered by ``power``.  The sample holds at least about
+    ``sample`` of all tokens, unless given targets allow only less; rare cells
+    are then kept whole and may stay below their tempered shares.  Tokens are
+    words between white space.  Null values form a group of their own; null and blank texts have
     no tokens and share the fate of their cell, or are dropped if it has no
     tokens at all.  The choice is a hash of doc_id (of the text where it is
     null), so repeated rows and reruns agree.  A column ``mix`` is replaced.
@@ -82,12 +117,9 @@ def mixing_probabilities(
         raise ValueError(f"more than {MAX_CELLS} combinations of source, language and topic; group the sources first")
     if not cells.tokens.sum():
         return docs.drop("mix").withColumn("mix", held.withField("probability", F.lit(0.0)).withField("kept", F.lit(False)))
-    wanted = {}
-    for margin in MARGINS:
-        natural = cells.groupby(margin).tokens.sum() / cells.tokens.sum()
-        wanted[margin] = pd.Series(targets[margin]) if targets and margin in targets else tempered(natural, power)
-    factor = rake(cells, wanted)
-    cells["probability"] = (factor / factor.max()).astype(float)
+    given = {m: pd.Series(shares, dtype=float) for m, shares in (targets or {}).items()}
+    wanted = {m: tempered(cells.groupby(m).tokens.sum() / cells.tokens.sum(), power) for m in MARGINS if m not in given} | given
+    cells["probability"] = cell_probabilities(cells, wanted, set(given), sample)
     keep = docs.sparkSession.createDataFrame(cells[[*MARGINS, "probability"]], "source string, lang string, topic string, probability double")
     keep = keep.select(F.struct(*MARGINS).alias("__cell"), F.col("probability").alias("__probability"))
 

@@ -17,6 +17,23 @@ def test_expected_token_shares_meet_the_targets(spark):
     assert mixed.probability.max() == pytest.approx(1)
 
 
+def test_a_stray_row_does_not_shrink_the_sample(spark):
+    rows = [(k, "word " * 500, ["en", "de"][k % 3 == 0], ["web", "books"][k % 2], "x", 1) for k in range(2000)]
+    docs = documents(spark, [*rows, (9000, "write to a@b.c", "xx", "stray", "x", 1)])
+    mixed = mixing_probabilities(docs).select("mix.*").toPandas()
+    assert (mixed.tokens * mixed.probability).sum() / mixed.tokens.sum() > 0.49
+    assert mixed.probability[mixed.source == "stray"].item() == pytest.approx(1)
+
+
+def test_given_targets_are_met_beside_a_stray_language(spark):
+    rows = [(k, "word " * 500, ["en", "de"][k % 3 == 0], ["web", "books"][k % 10 == 0], "x", 1) for k in range(2000)]
+    docs = documents(spark, [*rows, (9000, "write to a@b.c", "xx", "web", "x", 1)])
+    mixed = mixing_probabilities(docs, {"source": {"web": 0.7, "books": 0.3}}).select("mix.*").toPandas()
+    held = (mixed.tokens * mixed.probability).groupby(mixed.source).sum()
+    assert (held / held.sum()).to_dict() == pytest.approx({"web": 0.7, "books": 0.3}, abs=1e-6)
+    assert held.sum() / mixed.tokens.sum() > 0.2
+
+
 def test_empty_tables_and_texts(spark):
     docs = documents(spark, [(1, None, None, None, None, None)])
     assert sample_mixture(docs).count() == 0
