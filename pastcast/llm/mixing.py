@@ -14,10 +14,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pastcast.session import save_table
+
 MARGINS = ("source", "lang", "topic")
 NONE = "(none)"
-#: Targets are listed by people; a source column with more values must be grouped first.
-MAX_CELLS = 1_000_000
+#: Up to so many cells are raked on the driver; more stay in Spark tables.
+LOCAL_CELLS = 50_000
 #: Factors without a limit, and how far one may grow beyond its limit while raking.
 UNLIMITED, SATURATED = 1e100, 1e9
 
@@ -76,25 +78,99 @@ def largest_gap(cells: pd.DataFrame, factor: pd.Series, targets: dict[str, pd.Se
     return max(gaps)
 
 
-def cell_probabilities(cells: pd.DataFrame, targets: dict[str, pd.Series], given: set[str], sample: float) -> pd.Series:
-    """The probability to keep a document of each cell.
+class LocalCells:
+    """Cells on the driver, with targets for every margin."""
+
+    def __init__(self, cells: DataFrame, given: dict[str, dict[str, float]], power: float) -> None:
+        self.spark, self.cells, self.given = cells.sparkSession, cells.toPandas().sort_values(list(MARGINS), ignore_index=True), given
+        total = self.cells.tokens.sum()
+        self.targets = {m: tempered(self.cells.groupby(m).tokens.sum() / total, power) for m in MARGINS if m not in given}
+        self.targets |= {m: pd.Series(shares, dtype=float) for m, shares in given.items()}
+
+    def rake(self, most: float = UNLIMITED) -> pd.Series:
+        return rake(self.cells, self.targets, most)
+
+    def highest(self, factor: pd.Series) -> float:
+        return factor.max()
+
+    def gap(self, factor: pd.Series) -> float:
+        return largest_gap(self.cells, factor, {m: self.targets[m] for m in self.given})
+
+    def table(self, factor: pd.Series, scale: float) -> DataFrame:
+        placed = self.cells[list(MARGINS)].assign(probability=(factor * scale).astype(float))
+        return F.broadcast(self.spark.createDataFrame(placed, "source string, lang string, topic string, probability double"))
+
+
+class StoredCells:
+    """The same for any number of cells: they stay in Spark tables, and every step of the raking is a job."""
+
+    def __init__(self, cells: DataFrame, given: dict[str, dict[str, float]], power: float) -> None:
+        total = cells.agg(F.sum("tokens")).first()[0]
+        self.cells, self.given = cells.where("tokens > 0").select(*MARGINS, (F.col("tokens") / total).alias("share")), given
+        self.targets = {}
+        for margin in [*(m for m in MARGINS if m not in given), *given]:
+            if margin in given:
+                wanted = cells.sparkSession.createDataFrame([(v, float(x)) for v, x in given[margin].items()], f"{margin} string, wanted double")
+            else:
+                wanted = self.cells.groupBy(margin).agg(F.pow(F.sum("share"), F.lit(power)).alias("wanted"))
+            self.targets[margin] = save_table(wanted, "mixture-targets")
+
+    def _held(self, cells: DataFrame, margin: str, most: float) -> DataFrame:
+        """Per value of the margin: the share it holds, and the one it should hold."""
+        held = cells.groupBy(margin).agg(F.sum(F.col("share") * F.least("factor", F.lit(most))).alias("held"))
+        held = held.where("held > 0").join(self.targets[margin], margin, "left").na.fill(0.0, ["wanted"])
+        total = held.agg(F.sum("wanted").alias("all_wanted"))
+        return held.crossJoin(F.broadcast(total)).select(margin, "held", (F.col("wanted") / F.col("all_wanted")).alias("wanted"))
+
+    def rake(self, most: float = UNLIMITED, rounds: int = 200, tolerance: float = 1e-9) -> DataFrame:
+        cells = self.cells.withColumn("factor", F.lit(1.0)).withColumn("before", F.lit(1.0))
+        for _ in range(rounds):
+            cells = cells.withColumn("before", F.least("factor", F.lit(most)))
+            for margin in self.targets:
+                change = self._held(cells, margin, most).select(margin, (F.col("wanted") / F.col("held")).alias("change"))
+                factor = F.least(F.col("factor") * F.coalesce("change", F.lit(0.0)), F.lit(most * SATURATED))
+                cells = save_table(cells.join(change, margin, "left").select(*MARGINS, "share", "before", factor.alias("factor")), "mixture-factors")
+            moved = F.max(F.abs(F.col("share") * (F.least("factor", F.lit(most)) - F.col("before"))))
+            if cells.agg(moved).first()[0] < tolerance:
+                break
+        return cells.withColumn("factor", F.least("factor", F.lit(most)))
+
+    def highest(self, factor: DataFrame) -> float:
+        return factor.agg(F.max("factor")).first()[0]
+
+    def gap(self, factor: DataFrame) -> float:
+        total = factor.agg(F.sum(F.col("share") * F.col("factor"))).first()[0]
+        gaps = [self._held(factor, m, UNLIMITED).agg(F.max(F.abs(F.col("held") / total - F.col("wanted")))).first()[0] for m in self.given]
+        return max(gaps, default=0.0)
+
+    def table(self, factor: DataFrame, scale: float) -> DataFrame:
+        return factor.select(*MARGINS, (F.col("factor") * scale).alias("probability"))
+
+
+def cell_probabilities(cells: LocalCells | StoredCells, sample: float) -> DataFrame:
+    """The cells with the probability to keep a document of each.
 
     The sample is the largest one with the raked shares, if that holds
     ``sample`` of the tokens.  Otherwise cells are limited to what they have;
-    the sample only gets smaller as far as the targets of the ``given`` margins
-    need it.
+    the sample only gets smaller as far as given targets need it.
     """
-    exact = rake(cells, targets)
-    while sample * exact.max() > 1:
-        factor = rake(cells, targets, most=1 / sample)
-        if largest_gap(cells, factor, {m: targets[m] for m in given}) < 1e-7:
-            return factor * sample
+    exact = cells.rake()
+    highest = cells.highest(exact)
+    while sample * highest > 1:
+        factor = cells.rake(most=1 / sample)
+        if cells.gap(factor) < 1e-7:
+            return cells.table(factor, sample)
         sample *= 0.8
-    return exact / exact.max()
+    return cells.table(exact, 1 / highest)
 
 
 def mixing_probabilities(
-    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.85, seed: int = 11, sample: float = 0.5
+    docs: DataFrame,
+    targets: dict[str, dict[str, float]] | None = None,
+    power: float = 0.85,
+    seed: int = 11,
+    sample: float = 0.5,
+    local_cells: int = LOCAL_CELLS,
 ) -> DataFrame:
     """The documents with a struct column ``mix``: source, lang, topic, tokens, probability, kept.
 
@@ -112,23 +188,20 @@ def mixing_probabilities(
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long")
     held = F.struct(margins[0].alias("source"), margins[1].alias("lang"), topic.alias("topic"), words.alias("tokens"))
     counted = docs.select(held.alias("m")).groupBy(*[F.col(f"m.{m}").alias(m) for m in MARGINS]).agg(F.sum("m.tokens").alias("tokens"))
-    cells = counted.limit(MAX_CELLS + 1).toPandas().sort_values(list(MARGINS), ignore_index=True)
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} combinations of source, language and topic; group the sources first")
-    if not cells.tokens.sum():
+    counted = save_table(counted, "mixture-cells")
+    if not counted.agg(F.sum("tokens")).first()[0]:
         return docs.drop("mix").withColumn("mix", held.withField("probability", F.lit(0.0)).withField("kept", F.lit(False)))
-    given = {m: pd.Series(shares, dtype=float) for m, shares in (targets or {}).items()}
-    wanted = {m: tempered(cells.groupby(m).tokens.sum() / cells.tokens.sum(), power) for m in MARGINS if m not in given} | given
-    cells["probability"] = cell_probabilities(cells, wanted, set(given), sample)
-    keep = docs.sparkSession.createDataFrame(cells[[*MARGINS, "probability"]], "source string, lang string, topic string, probability double")
+    cells = LocalCells if counted.count() <= local_cells else StoredCells
+    keep = cell_probabilities(cells(counted, targets or {}, power), sample)
     keep = keep.select(F.struct(*MARGINS).alias("__cell"), F.col("probability").alias("__probability"))
 
     key = F.coalesce(F.col("doc_id").cast("string"), F.col("text"), F.lit(""))
     chance = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)
     placed = docs.drop("mix").withColumn("mix", held)
     cell = F.struct("mix.source", "mix.lang", "mix.topic")
-    placed = placed.join(F.broadcast(keep), cell == F.col("__cell"))
-    mix = F.col("mix").withField("probability", F.col("__probability")).withField("kept", chance < F.col("__probability"))
+    placed = placed.join(keep, cell == F.col("__cell"), "left")
+    probability = F.coalesce("__probability", F.lit(0.0))
+    mix = F.col("mix").withField("probability", probability).withField("kept", chance < probability)
     return placed.withColumn("mix", mix).drop("__cell", "__probability")
 
 

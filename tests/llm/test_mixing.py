@@ -34,6 +34,17 @@ def test_given_targets_are_met_beside_a_stray_language(spark):
     assert held.sum() / mixed.tokens.sum() > 0.2
 
 
+def test_many_cells_are_raked_in_tables_with_the_same_result(spark):
+    rows = [(k, "word " * (1 + k % 7), ["en", "de"][k % 3 == 0], f"site{k % 40 % 23}", "x", 1) for k in range(600)]
+    docs = documents(spark, [*rows, (9000, "write to a@b.c", "xx", "stray", "x", 1), (9001, None, "yy", "none", "x", 1)])
+    targets = {"lang": {"en": 0.5, "de": 0.5, "fr": 0.2}}
+    local, stored = (
+        {r.doc_id: r.mix.probability for r in mixing_probabilities(docs, targets, local_cells=n).select("doc_id", "mix").collect()} for n in (1000, 10)
+    )
+    assert len(stored) == len(rows) + 2
+    assert stored == pytest.approx(local, abs=1e-6)
+
+
 def test_empty_tables_and_texts(spark):
     docs = documents(spark, [(1, None, None, None, None, None)])
     assert sample_mixture(docs).count() == 0
