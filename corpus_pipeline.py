@@ -19,6 +19,8 @@ from pastcast.session import fresh_dir, save_table
 from pastcast.sources.tables import read_table
 
 MAX_TOXICITY = 0.5
+#: Documents that share this much of their shingles count as copies.
+COPY_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, COPY_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

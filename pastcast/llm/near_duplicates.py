@@ -32,8 +32,6 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 4
 BINS = BANDS * BAND_ROWS
 THRESHOLD_PERCENT = 85
-#: Linked sets differ in at most REST / WHOLE of their summed sizes.
-WHOLE, REST = 100 + THRESHOLD_PERCENT, 100 - THRESHOLD_PERCENT
 
 _BOUNDS = np.array([(i << 64) // BINS for i in range(BINS)], dtype=np.uint64)
 _PROBES = np.random.default_rng(20).integers(0, BINS, size=(64 * BINS, BINS))
@@ -107,29 +105,31 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sets, "rep").join(other, "centre")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
     """Add ``linked`` to pairs (rep, centre): whether the full sets reach the threshold."""
     common = F.size(F.array_intersect("shingles", "centre_set"))
     union = F.size("shingles") + F.size("centre_set") - common
-    return _with_sets(pairs, sets).select("rep", "centre", (100 * common >= THRESHOLD_PERCENT * union).alias("linked"))
+    return _with_sets(pairs, sets).select("rep", "centre", (100 * common >= threshold_percent * union).alias("linked"))
 
 
-def _missed_pairs(tested: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+def _missed_pairs(tested: DataFrame, sets: DataFrame, found: DataFrame, threshold_percent: int) -> DataFrame:
     """Pairs that may be linked although the centre of their star does not link both.
 
-    Write D(x) for the shingles in which x and the centre differ.  Two members
-    reach the threshold just when D(x) and D(y) have at least
-    (need(x) + need(y)) / (2 * WHOLE) elements in common, and that is more than
+    Linked sets differ in at most rest / whole of their summed sizes.  Write
+    D(x) for the shingles in which x and the centre differ.  Two members reach
+    the threshold just when D(x) and D(y) have at least
+    (need(x) + need(y)) / (2 * whole) elements in common, and that is more than
     none unless the centre links both.  A member's differences are put in order,
     rarest in the star first, and numbered from the end (``left``).  At the
     first one that x and y share, both numbers are no smaller than what they
     have in common, so other meetings are not paired.
     """
+    whole, rest = 100 + threshold_percent, 100 - threshold_percent
     hard = tested.where("not linked").select("centre").distinct()
     near = _with_sets(tested.join(hard, "centre", "left_semi"), sets)
     near = near.join(found.select(F.col("node").alias("rep"), "component"), "rep", "left")
     own, lacked = F.array_except("shingles", "centre_set"), F.array_except("centre_set", "shingles")
-    need = WHOLE * (F.size(own) + F.size(lacked)) - REST * F.size("shingles")
+    need = whole * (F.size(own) + F.size(lacked)) - rest * F.size("shingles")
     member = F.struct("rep", F.coalesce("component", "rep").alias("component"), "linked", need.alias("need"))
     near = save_table(near.select("centre", member.alias("m"), own.alias("own"), lacked.alias("lacked")), "star-differences")
 
@@ -142,7 +142,7 @@ def _missed_pairs(tested: DataFrame, sets: DataFrame, found: DataFrame) -> DataF
 
     one = placed.where("not m.linked").select(*met, F.col("m").alias("x"), F.col("left").alias("left_x"))
     other = placed.select(*met, F.col("m").alias("y"), F.col("left").alias("left_y"))
-    enough = 2 * WHOLE * F.least("left_x", "left_y") >= F.col("x.need") + F.col("y.need")
+    enough = 2 * whole * F.least("left_x", "left_y") >= F.col("x.need") + F.col("y.need")
     pairs = one.join(other, met).where(enough & F.expr("x.component <> y.component and (y.linked or x.rep < y.rep)"))
     return pairs.select(F.least("x.rep", "y.rep").alias("rep"), F.greatest("x.rep", "y.rep").alias("centre")).distinct()
 
@@ -165,9 +165,10 @@ def components(links: DataFrame) -> DataFrame:
             return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold_percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
+    Documents are linked if their sets share ``threshold_percent`` of their union.
     ``component_id`` is the smallest doc_id that confirmed links reach, and
     ``kept`` marks that document.  Null and blank texts have no shingles and
     are linked with nothing.  Rows that repeat a doc_id count as copies of one
@@ -196,10 +197,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(members_of_any, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = save_table(texts.select(F.col("doc_id").alias("rep"), F.pandas_udf(_shingles, "array<long>")("text").alias("shingles")), "shingle-sets")
 
-    tested = save_table(_confirm(stars, sets), "star-pairs")
+    tested = save_table(_confirm(stars, sets, threshold_percent), "star-pairs")
     links = tested.where("linked").select(F.col("rep").alias("a"), F.col("centre").alias("b"))
     found = components(links)
-    more = save_table(_confirm(_missed_pairs(tested, sets, found), sets).where("linked"), "further-pairs")
+    missed = _missed_pairs(tested, sets, found, threshold_percent)
+    more = save_table(_confirm(missed, sets, threshold_percent).where("linked"), "further-pairs")
     if not more.isEmpty():
         found = components(links.union(more.select("rep", "centre")))
 
@@ -209,7 +211,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, threshold_percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """The documents with one of each group of near copies, all columns kept."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = near_duplicates(docs, threshold_percent).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -2,10 +2,11 @@ import random
 
 from helpers import sentence, with_texts
 
+from corpus_pipeline import drop_copies
 from pastcast.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 
-def brute_force(texts: dict) -> dict:
+def brute_force(texts: dict, percent: int = 85) -> dict:
     sets = {}
     for i, t in texts.items():
         w = (t or "").lower().split()
@@ -16,7 +17,7 @@ def brute_force(texts: dict) -> dict:
         changed = False
         for a in texts:
             for b in texts:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] < group[b]:
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] < group[b]:
                     group[b], changed = group[a], True
     return {i: (len(sets[i]), group[i]) for i in texts}
 
@@ -54,3 +55,14 @@ def test_one_document_of_a_group_stays_with_all_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 8]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_the_pipeline_drops_copies_from_four_fifths_on(spark):
+    # Two edits in 100 words leave 86 of 106 shingles in common, which is 81%.
+    base = sentence(random.Random(5), 100).split()
+    texts = {1: " ".join(base), 2: " ".join([*base[:30], "own", *base[31:60], "own", *base[61:]])}
+    docs = with_texts(spark, texts)
+    assert [r.doc_id for r in drop_copies(spark, docs, "").collect()] == [1]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 80).collect()}
+    assert found == brute_force(texts, 80)
+    assert drop_near_duplicates(docs).count() == 2
