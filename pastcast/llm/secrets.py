@@ -2,8 +2,8 @@
 
 A byte-pair vocabulary packs natural words and names into few tokens; random
 strings need many.  A long run of key characters with few characters per
-token is reported unless it is a digest of a usual length, a UUID or a plain
-identifier.
+token is reported unless it is a digest of a usual length or a UUID.  Names
+made of words, with or without numbers between them, are judged by their words.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 KINDS = ("assign", "access", "hex", "random")
 MIN_CHARS = 20
 CHARS_PER_TOKEN = 1.8
+#: Shorter parts of a name are abbreviations, which say nothing about the rest.
+WORD_CHARS = 4
 DIGEST_CHARS = {32, 40, 56, 64, 96, 128}
 
 _ASSIGN = re.compile(
@@ -46,15 +48,16 @@ class SecretFinder:
         self.ranks, self.encoding = ranks, None
 
     def _random(self, run: str) -> bool:
-        if run.isalpha() or not any(c.isdigit() for c in run) or _UUID.fullmatch(run):
-            return False
-        if len(run) in DIGEST_CHARS and re.fullmatch("[0-9a-f]+|[0-9A-F]+", run):
-            return False
-        if all(part.isdigit() or part.isalpha() for part in re.split("[-_/+=]+", run) if part):
+        if _UUID.fullmatch(run) or (len(run) in DIGEST_CHARS and re.fullmatch("[0-9a-f]+|[0-9A-F]+", run)):
             return False
+        parts = [part for part in re.split("[-_/+=]+", run) if part]
+        if all(part.isdigit() or part.isalpha() for part in parts):
+            parts = [part for part in parts if part.isalpha() and len(part) >= WORD_CHARS]
+        else:
+            parts = [run]
         if self.encoding is None:
             self.encoding = tiktoken.Encoding("secrets", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
-        return len(run) < CHARS_PER_TOKEN * len(self.encoding.encode_ordinary(run))
+        return sum(map(len, parts)) < CHARS_PER_TOKEN * sum(len(self.encoding.encode_ordinary(part)) for part in parts)
 
     def find(self, text: str) -> Iterator[tuple[int, int, int]]:
         """(start, kind, end) of every secret; ``kind`` indexes KINDS."""
