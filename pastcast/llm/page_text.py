@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no part of an article.
 DROPPED = set("head nav header footer aside form button select textarea iframe svg menu dialog".split())
-#: Whole words of a class or id that mark such a part.
+#: A class or id made up of these words marks such a part; ``has-sidebar`` does not.
 DROPPED_NAMES = set(
     "ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header "
     "masthead menu modal nav navbar navigation newsletter notice popup promo related respond share sharing sidebar social "
@@ -70,13 +71,40 @@ def _events(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
             if open_tags and open_tags[-1] in ended:
                 del path[-1]
             names = " ".join("".join(g) for g in _NAME.findall(m[4])).lower()
-            path.append(".".join([tag, *sorted(set(re.findall("[a-z]+", names)))]))
+            path.append(".".join([tag, *sorted(set(re.sub("[0-9.]+", "", names).split()))]))
         yield tuple(path), None
 
 
+@lru_cache(100_000)
 def _dropped(label: str) -> bool:
     tag, *names = label.split(".")
-    return tag in DROPPED or (tag not in ("html", "body", "article", "main") and not DROPPED_NAMES.isdisjoint(names))
+    if tag in DROPPED or tag in ("html", "body", "article", "main"):
+        return tag in DROPPED
+    return any(words and DROPPED_NAMES.issuperset(words) for words in (re.findall("[a-z]+", name) for name in names))
+
+
+@lru_cache(100_000)
+def _article_rank(label: str) -> int:
+    """3 for an ``article`` element, 2 for ``main``, 1 for one named like an article, else 0."""
+    tag, *names = label.split(".")
+    named = tag in ("div", "section", "td") and not ARTICLE_NAMES.isdisjoint(re.findall("[a-z]+", " ".join(names)))
+    return 3 if tag == "article" else 2 if tag == "main" else int(named)
+
+
+def _shown(page: str) -> list[tuple[tuple[str, ...], str | None, bool]]:
+    """The events of a page, each with whether it lies outside all dropped elements.
+
+    If no text does, elements around an article are not dropped.
+    """
+    events = [(path, text, not any(map(_dropped, path))) for path, text in _events(page)]
+    if any(shown and text is not None and text.strip() for _, text, shown in events):
+        return events
+
+    def in_article(path: tuple[str, ...]) -> bool:
+        start = next((k for k, label in enumerate(path) if _article_rank(label) and not _dropped(label)), None)
+        return start is not None and not any(map(_dropped, path[start:]))
+
+    return [(path, text, in_article(path)) for path, text, _ in events]
 
 
 # An expression is a list of [label, quantifier, children]; quantifiers are "", "?", "+" and "*".
@@ -115,8 +143,8 @@ def page_expression(page: str) -> list:
     """The template expression of one page; ``#`` is a text slot."""
     root: list = []
     nodes: list[tuple[str, list]] = []
-    for path, text in _events(page):
-        if any(map(_dropped, path)) or (text is not None and not text.strip()):
+    for path, text, shown in _shown(page):
+        if not shown or (text is not None and not text.strip()):
             continue
         same = 0
         while same < min(len(path), len(nodes)) and nodes[same][0] == path[same]:
@@ -151,9 +179,8 @@ def article_path(wrapper: list) -> list[str]:
         for label, _, children in items:
             if label == "#":
                 continue
-            here, (tag, *names) = [*path, label], label.split(".")
+            here, named = [*path, label], _article_rank(label)
             slots = sum((2 if q in ("+", "*") else 1) for _, q, inner in children if any(x[0] == "#" for x in inner))
-            named = 3 if tag == "article" else 2 if tag == "main" else int(tag in ("div", "section", "td") and not ARTICLE_NAMES.isdisjoint(names))
             rank = (named, slots, -len(here))
             if (named or slots) and rank > best[0]:
                 best = (rank, here)
@@ -169,11 +196,11 @@ def extract(page: str, article: list[str]) -> str:
     outside: list[str] = []
     found = False
     wanted, tail = tuple(article), article[-1:] and article[-1]
-    for path, text in _events(page):
+    for path, text, shown in _shown(page):
         is_in = bool(wanted) and (path[: len(wanted)] == wanted or tail in path)
         found = found or is_in
         piece = "\n\0" if text is None else text
-        if any(map(_dropped, path)):
+        if not shown:
             piece = "\n\0"
         outside.append(piece)
         inside.append(piece if is_in else "\n\0")

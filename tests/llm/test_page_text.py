@@ -1,4 +1,4 @@
-from pastcast.llm.page_text import align, article_path, main_text, page_expression
+from pastcast.llm.page_text import align, article_path, extract, main_text, page_expression
 
 PAGE = (
     "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><ul><li>Menu<li>Two</ul></nav>"
@@ -25,3 +25,12 @@ def test_alignment_makes_optional_and_repeated_groups():
     wrapper = align(a, b)
     assert [(x[0], x[1]) for x in wrapper[0][2]] == [("h1", ""), ("div", "?"), ("p", "+")]
     assert article_path(wrapper) == ["article"]
+
+
+def test_an_element_around_or_in_the_article_is_not_dropped_for_part_of_its_name():
+    pages = {
+        "<div class='content has-sidebar'><div class=sidebar>x</div><article><p>One</article></div>": "One",
+        "<article><div class='elementor-widget-container'><p>One</div><div class='widget'>x</div></article>": "One",
+        "<nav>x</nav><form id=page><div class='sidebar'><article><p>One</article></div></form>": "One",
+    }
+    assert {p: extract(p, article_path(page_expression(p))) for p in pages} == pages
