@@ -3,9 +3,10 @@
 A page is read as a tree of block elements.  Pages of one host come from few
 templates, so their trees are aligned step by step into one union-free
 expression, the host's wrapper: elements missing on some pages become
-optional, neighbours of one kind become a repeated group, and text becomes a
-slot.  The wrapper tells which element holds the article; that element's
-text is taken from every page of the host.
+optional, neighbours of one kind become a repeated group, and text that differs
+becomes a slot.  Text that pages have in common at the same place belongs to
+the template.  The wrapper ranks the elements that may hold the article; every
+page gives the text of the first one that it has.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ DROPPED_NAMES = set(
 )
 ARTICLE_NAMES = set("article content entry main post story body text".split())
 
+#: Text belongs to the template if so many different pages of a host, and half of them, have it at the same place.
+TEMPLATE_PAGES = 3
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[/!?a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""",
@@ -139,8 +144,13 @@ def align(a: list, b: list) -> list:
     return _fold(out)
 
 
-def page_expression(page: str) -> list:
-    """The template expression of one page; ``#`` is a text slot."""
+def _text_key(path: tuple[str, ...], text: str) -> int:
+    """A signed 64-bit hash of a text and its place."""
+    return xxhash.xxh3_64_intdigest("\n".join([*path, " ".join(text.split())]).encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def page_expression(page: str, template: frozenset[int] = frozenset()) -> list:
+    """The template expression of one page; ``#`` is a text slot, and texts of the ``template`` are none."""
     root: list = []
     nodes: list[tuple[str, list]] = []
     for path, text, shown in _shown(page):
@@ -156,7 +166,7 @@ def page_expression(page: str) -> list:
             children: list = []
             (nodes[-1][1] if nodes else root).append([label, "", children])
             nodes.append((label, children))
-        if text is not None:
+        if text is not None and not (template and _text_key(path, text) in template):
             (nodes[-1][1] if nodes else root).append(["#", "", []])
 
     def folded(items: list) -> list:
@@ -165,55 +175,83 @@ def page_expression(page: str) -> list:
     return folded(root)
 
 
-def article_path(wrapper: list) -> list[str]:
-    """The labels down to the element that holds the article.
+def article_paths(wrapper: list) -> list[list[str]]:
+    """The labels down to each element that may hold the article, best first.
 
     An ``article`` or ``main`` element wins, then one named like an article,
     then the one with the most text blocks directly inside; the shallowest
     and first of equals.
     """
-    best: tuple[tuple[int, int, int], list[str]] = ((0, 0, 0), [])
+    found: list[tuple[tuple[int, int, int], list[str]]] = []
 
     def visit(items: list, path: list[str]) -> None:
-        nonlocal best
         for label, _, children in items:
             if label == "#":
                 continue
             here, named = [*path, label], _article_rank(label)
             slots = sum((2 if q in ("+", "*") else 1) for _, q, inner in children if any(x[0] == "#" for x in inner))
-            rank = (named, slots, -len(here))
-            if (named or slots) and rank > best[0]:
-                best = (rank, here)
+            if named or slots:
+                found.append(((named, slots, -len(here)), here))
             visit(children, here)
 
     visit(wrapper, [])
-    return best[1]
+    return [path for _, path in sorted(found, key=lambda x: x[0], reverse=True)]
 
 
-def extract(page: str, article: list[str]) -> str:
-    """The article's blocks, joined by single spaces; the whole page without its frame if it lacks that element."""
-    inside: list[str] = []
-    outside: list[str] = []
-    found = False
-    wanted, tail = tuple(article), article[-1:] and article[-1]
-    for path, text, shown in _shown(page):
-        is_in = bool(wanted) and (path[: len(wanted)] == wanted or tail in path)
-        found = found or is_in
-        piece = "\n\0" if text is None else text
-        if not shown:
-            piece = "\n\0"
-        outside.append(piece)
-        inside.append(piece if is_in else "\n\0")
-    blocks = "".join(inside if found else outside).split("\n\0")
+def article_path(wrapper: list) -> list[str]:
+    """The best of ``article_paths``; empty if there is none."""
+    return next(iter(article_paths(wrapper)), [])
+
+
+def _joined_blocks(pieces: list[str]) -> str:
+    blocks = "".join(pieces).split("\n\0")
     return " ".join(b for b in (" ".join(html.unescape(block).split()) for block in blocks) if b)
 
 
+def extract(page: str, articles: list[list[str]], template: frozenset[int] = frozenset()) -> str:
+    """The blocks of the first article element that the page has, joined by single spaces.
+
+    A page with none of them gives all its text without frame and template.
+    """
+    events = _shown(page)
+    paths = {path for path, _, _ in events}
+    labels = {label for path in paths for label in path}
+    starts = {path[:k] for path in paths for k in range(1, len(path) + 1)}
+    wanted = next((tuple(a) for a in articles if tuple(a) in starts or a[-1] in labels), None)
+    if wanted:
+        inside = {path for path in paths if path[: len(wanted)] == wanted or wanted[-1] in path}
+        return _joined_blocks([("\n\0" if text is None else text) if shown and path in inside else "\n\0" for path, text, shown in events])
+    own = [(text is not None and shown and _text_key(path, text) not in template, text) for path, text, shown in events]
+    return _joined_blocks([text if is_own else "\n\0" for is_own, text in own])
+
+
 def _host(url: str = "url") -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
 
 
-def _expressions(pages: pd.Series) -> pd.Series:
-    return pd.Series([json.dumps(page_expression(p or "")) for p in pages], dtype=object)
+def _expressions(pages: pd.Series, templates: pd.Series) -> pd.Series:
+    return pd.Series([json.dumps(page_expression(p or "", _template(t))) for p, t in zip(pages, templates, strict=True)], dtype=object)
+
+
+def _template(keys: Iterable[int] | None) -> frozenset[int]:
+    return frozenset(() if keys is None else map(int, keys))
+
+
+def _text_keys(pages: pd.Series) -> pd.Series:
+    def keys(page: str) -> list[int]:
+        return sorted({_text_key(path, text) for path, text, shown in _shown(page) if shown and text is not None and text.strip()})
+
+    return pd.Series([keys(p or "") for p in pages], dtype=object)
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(host, template): the keys of the texts that belong to a host's template; pages with equal texts count once."""
+    found = pages.select(_host().alias("host"), F.pandas_udf(_text_keys, "array<long>")("html").alias("keys")).distinct()
+    counts = found.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys")).alias("key")).groupBy("host", "key").count()
+    counts = save_table(counts.where(F.col("key").isNull() | (F.col("count") >= TEMPLATE_PAGES)), "page-texts")
+    hosts = counts.where("key is null").select("host", F.col("count").alias("pages"))
+    common = F.collect_list(F.when(F.col("key").isNotNull() & (2 * F.col("count") >= F.col("pages")), F.col("key")))
+    return counts.join(hosts, "host").groupBy("host").agg(common.alias("template"))
 
 
 def _align_group(rows: pd.DataFrame) -> pd.DataFrame:
@@ -223,13 +261,14 @@ def _align_group(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.head(1).assign(expression=json.dumps(wrapper))
 
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
+def host_wrappers(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """(host, expression): the wrapper that covers all pages of a host.
 
     Equal page expressions are merged first; a host's remaining ones are
     aligned in up to 64 groups, and then the groups.
     """
-    found = pages.select(_host().alias("host"), F.pandas_udf(_expressions, "string")("html").alias("expression")).distinct()
+    placed = pages.select("html", _host().alias("host")).join(templates, "host")
+    found = placed.select("host", F.pandas_udf(_expressions, "string")("html", "template").alias("expression")).distinct()
     found = found.withColumn("part", F.pmod(F.xxhash64("expression"), F.lit(64)).cast("int"))
     parts = found.groupBy("host", "part").applyInPandas(_align_group, found.schema)
     return parts.withColumn("part", F.lit(0)).groupBy("host").applyInPandas(_align_group, found.schema).select("host", "expression")
@@ -242,12 +281,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     space, and blocks are joined by one space.  Null and empty pages have an
     empty text.  Pages without a host share one wrapper.
     """
-    articles = F.pandas_udf(lambda w: w.map(lambda x: article_path(json.loads(x))), "array<string>")
-    rules = save_table(host_wrappers(pages).select("host", articles("expression").alias("article")), "wrappers")
+    templates = save_table(host_templates(pages), "page-templates")
+    articles = F.pandas_udf(lambda w: w.map(lambda x: json.dumps(article_paths(json.loads(x)))), "string")
+    wrappers = host_wrappers(pages, templates).select("host", articles("expression").alias("articles"))
+    rules = save_table(wrappers.join(templates, "host"), "wrappers")
 
-    def texts(html_pages: pd.Series, article: pd.Series) -> pd.Series:
-        return pd.Series([extract(p or "", list(a)) for p, a in zip(html_pages, article, strict=True)], dtype=object)
+    def texts(html_pages: pd.Series, articles: pd.Series, templates: pd.Series) -> pd.Series:
+        ranked = {a: json.loads(a) for a in articles.unique()}
+        rows = zip(html_pages, articles, templates, strict=True)
+        return pd.Series([extract(p or "", ranked[a], _template(t)) for p, a, t in rows], dtype=object)
 
     placed = pages.select("page_id", "url", "html", _host().alias("host")).join(rules, "host")
-    text = placed.select("page_id", "url", F.pandas_udf(texts, "string")("html", "article").alias("text"))
+    text = placed.select("page_id", "url", F.pandas_udf(texts, "string")("html", "articles", "template").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))

@@ -33,4 +33,13 @@ def test_an_element_around_or_in_the_article_is_not_dropped_for_part_of_its_name
         "<article><div class='elementor-widget-container'><p>One</div><div class='widget'>x</div></article>": "One",
         "<nav>x</nav><form id=page><div class='sidebar'><article><p>One</article></div></form>": "One",
     }
-    assert {p: extract(p, article_path(page_expression(p))) for p in pages} == pages
+    assert {p: extract(p, [article_path(page_expression(p))]) for p in pages} == pages
+
+
+def test_common_text_is_template_and_each_page_has_its_own_article(spark):
+    menu = "<div class=top><p>Home</p><p>News</p><p>Shop</p></div><div class=low>All rights</div>"
+    texts = {k: f"<body>{menu}<div class=x><p>One {k}</p><p>Two {k}</p></div></body>" for k in range(6)}
+    texts |= {10: f"<body>{menu}<article><p>Other</p></article></body>", 11: f"<body>{menu}Bare</body>"}
+    pages = spark.createDataFrame([(k, "http://a.b/", p) for k, p in texts.items()], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert found == {k: f"One {k} Two {k}" for k in range(6)} | {10: "Other", 11: "Bare"}
