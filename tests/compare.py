@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pandas as pd
 
+#: The folder that holds sf0.001, sf0.01 and sf0.1.
+DATA = os.environ["TEST_DATA_DIR"]
 TABLES = ["daily_bars", "quote_messages", "symbol_names", "history_json"]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-DATA = os.environ["TEST_DATA_DIR"]
+from compare import DATA  # found through the path set above
 
 
 @pytest.fixture(scope="session")

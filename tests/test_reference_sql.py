@@ -5,7 +5,6 @@ import os
 import pytest
 
 import compare
-from conftest import DATA
 from pastcast.plans import analysis_jobs, bars_jobs, message_jobs, reference_sql, report_jobs, search_jobs, source_jobs
 
 JOBS = {
@@ -54,7 +53,7 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
 def test_matches_reference_sql(spark, folder, name):
-    data_dir = f"{DATA}/{folder}"
+    data_dir = f"{compare.DATA}/{folder}"
     if not os.path.exists(f"{data_dir}/daily_bars.parquet"):
         pytest.skip(f"no {folder} tables")
     df = _job(name)(spark, data_dir)
