@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastcast.llm.decontamination import benchmark_matches
+from pastcast.llm.fingerprints import similar_fingerprints
 from pastcast.llm.mixing import mixing_probabilities
 from pastcast.llm.near_duplicates import near_duplicates
 from pastcast.llm.nearest import nearest_vectors
@@ -116,3 +117,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
     return main_text(spread_if_narrow(read_table(spark, data_dir, "pages")))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash as 16 hexadecimal digits, and its group of near fingerprints."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return similar_fingerprints(_documents(spark, data_dir)).withColumn("fingerprint", digits)
