@@ -198,8 +198,8 @@ def similar_fingerprints(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataF
     Documents are linked if their fingerprints differ in at most ``distance``
     bits, and ``component_id`` is the smallest doc_id that links reach.  Null
     and blank texts have the fingerprint 0 and are linked like any other.
-    Rows that repeat a doc_id keep one row each.  Rows without a doc_id link
-    others, but their id is no component's unless it has no other.  Other
+    Rows that repeat a doc_id keep one row each.  Rows without a doc_id are
+    linked too; a component that has no other rows gets a null id.  Other
     columns are ignored.
     """
     prints = save_table(docs.select(F.col("doc_id").cast("long").alias("doc_id"), simhash().alias("fingerprint")), "fingerprints")
