@@ -5,7 +5,8 @@ further on, four periods long or more.  Periods are searched by octave, from P
 to 2P - 1, at boundaries 2P words apart:
 
 1. A run of an octave holds a boundary whose next P words return after one
-   period.  Hashes of P words, built by doubling, find such boundaries.  A
+   period, as do those beside them.  Hashes of P words, built by doubling, find
+   such boundaries.  A
    document is exploded into the tiles around them, one set per octave, and
    tiles overlap by what an octave's periods need.
 2. Tiles are solved independently, wherever they are.  Z-functions at a
@@ -50,7 +51,7 @@ def _pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def boundaries(words: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
-    """Per octave the places whose next P words return after P to 2P - 1 words.
+    """Per octave the places whose next P words return after P to 2P - 1 words, with as many blocks around as a run has.
 
     Left out are places around which everything repeats with a shorter period
     than P: periods of this octave are multiples of it there.
@@ -58,20 +59,34 @@ def boundaries(words: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
     n, octave = len(words), 0
     hashes = np.fromiter(map(hash, words), dtype=np.int64, count=n).view(np.uint64)
     shorter = np.zeros(n, dtype=np.int64)
+
+    def equal(at: np.ndarray, period: np.ndarray) -> np.ndarray:
+        """Whether the P words at these places return after a period."""
+        inside = (at >= 0) & (at + period < len(hashes))
+        at = np.where(inside, at, 0)
+        return inside & (hashes[at] == hashes[np.where(inside, at + period, 0)])
+
     while MIN_PERIODS << octave <= n:
         p = 1 << octave
         blocks = np.append(hashes, np.zeros(-len(hashes) % (2 * p), dtype=np.uint64)).reshape(-1, 2, p)
-        returns = blocks[:, 1] == blocks[:, 0, :1]
-        met = np.flatnonzero(returns.any(axis=1))
         shorter = shorter[::2][: len(blocks)]
-        if len(met):
-            period, at = shorter[met], met * 2 * p
-            same = period > 0
-            for start in [*range(-2, 4), None]:
-                block = at + start * p if start is not None else np.minimum(at + 5 * p, n) - period - p
-                block = np.clip(block, 0, len(hashes) - 1 - period)
-                same &= hashes[block] == hashes[block + period]
-            shorter[met] = np.where(period > 0, period, p + returns[met].argmax(axis=1))
+        row, offset = np.nonzero(blocks[:, 1] == blocks[:, 0, :1])
+        if len(row):
+            at, period = row * 2 * p, p + offset
+            returned = np.maximum(MIN_PERIODS * period, MIN_WORDS) - period
+            missing = (returned + 1) // p - 1 - equal(at, period)
+            for step in (p, -p):
+                joined = np.ones(len(at), dtype=bool)
+                for k in range(1, 5):
+                    joined &= equal(at + k * step, period)
+                    missing -= joined
+            row, first = np.unique(row[missing <= 0], return_index=True)
+            at, period = row * 2 * p, shorter[row]
+            shorter[row] = np.where(period > 0, period, (p + offset)[missing <= 0][first])
+            begin, end = np.maximum(at - 2 * p, 0), np.minimum(at + 5 * p, n)
+            same = (period > 0) & equal(end - period - p, period)
+            for k in range(6):
+                same &= equal(np.minimum(begin + k * p, end - period - p), period)
             if not same.all():
                 yield octave, at[~same]
         hashes = _pair_hash(hashes[:-p], hashes[p:])
