@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pastcast.functions.series import SCALE
 from pastcast.udf_shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -31,6 +32,23 @@ def _standardize(rows: np.ndarray) -> np.ndarray:
     return c / np.linalg.norm(c, axis=1, keepdims=True)
 
 
+def standardized_rows(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of prices are flat, and the others min-max scaled to six decimals and standardized."""
+    lo = prices.min(axis=1, keepdims=True)
+    span = prices.max(axis=1, keepdims=True) - lo
+    flat = span[:, 0] <= 0
+    scaled = np.floor((prices[~flat] - lo[~flat]) / span[~flat] * SCALE) / SCALE
+    return flat, _standardize(scaled) if len(scaled) else scaled
+
+
+def standardized_windows(history: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and standardized shape of every window of ``m`` bars that is not flat."""
+    if len(history) < m:
+        return np.empty(0, dtype=np.int64), np.empty((0, m))
+    flat, rows = standardized_rows(np.lib.stride_tricks.sliding_window_view(history, m))
+    return np.flatnonzero(~flat), rows
+
+
 def _best(windows: pd.DataFrame, queries: pd.DataFrame, carry: list[str]) -> pd.DataFrame:
     cols = ["symb", *carry, "start_idx", "similarity"]
     if windows.empty or queries.empty:

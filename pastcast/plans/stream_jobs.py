@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pastcast import BATCH_SECONDS, M_DEFAULT, N_DEFAULT
+from pastcast.functions.series import yyyymmdd
 from pastcast.operators import windows as window_ops
 from pastcast.operators.intervals import interval_queries, interval_report, with_interval
 from pastcast.plans import inputs
@@ -20,11 +21,12 @@ from pastcast.streaming.batches import batch_start
 from pastcast.streaming.changes_log import ChangesLog
 from pastcast.streaming.match_changes import match_changes
 from pastcast.streaming.report_stream import (
-    PreparedHistory,
-    ReportBatchWriter,
+    ReportStream,
     ReportStreamPaths,
+    keep_history,
     read_report_folders,
-    start_report_stream,
+    start_quarantine_stream,
+    write_report_folders,
 )
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -65,17 +67,13 @@ def history_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_json_history(spark, inputs.history_lines(spark, data_dir), out).select(*WINDOW_COLUMNS)
 
 
-def _prepared(spark: SparkSession, data_dir: str, source: str, work: str, m: int, n: int) -> PreparedHistory:
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _packed_history(spark: SparkSession, data_dir: str, source: str, n: int | None) -> DataFrame:
+    """(symb, labels, prices): each symbol's last ``n`` bars, all if None, from the JSON lines or the daily bars."""
     if source == "json":
-        table = prepare_json_history(spark, inputs.history_lines(spark, data_dir), f"{work}/history", m)
-        wins = table.select(
-            "symb", "start_idx", F.col("start_label").alias("start_ts"), F.col("end_label").alias("end_ts"),
-            "prices", "scaled", "w_sum", "w_norm",
-        )
-        return PreparedHistory.keep(wins, inputs.json_history(spark, data_dir), False, parts)
-    hist = inputs.history(spark, data_dir, n)
-    return PreparedHistory.keep(window_ops.prepared_windows(hist, m), hist, True, parts)
+        return history_json.packed_history(inputs.history_lines(spark, data_dir), n)
+    bar = F.struct("idx", yyyymmdd(F.col("ts")).alias("label"), F.col("price").cast("double").alias("price"))
+    packed = inputs.history(spark, data_dir, n).groupBy("symb").agg(F.sort_array(F.collect_list(bar)).alias("bars"))
+    return packed.select("symb", F.col("bars.label").alias("labels"), F.col("bars.price").alias("prices"))
 
 
 def run_report_stream(
@@ -86,28 +84,36 @@ def run_report_stream(
     paths: ReportStreamPaths | None = None,
     max_files_per_trigger: int | None = None,
     m: int = M_DEFAULT,
-    n: int = N_DEFAULT,
+    n: int | None = None,
     seconds: int = BATCH_SECONDS,
+    late_limit: int | None = None,
 ) -> ReportStreamPaths:
     """Run the report stream over the quote table until it is drained; return its paths.
 
     ``m`` is the length of queries and windows, ``seconds`` that of the
-    intervals.  With ``source="bars"`` the history is each symbol's last ``n``
-    bars; the JSON history is used as it is.
+    intervals, ``n`` the number of history bars per symbol: by default all of
+    the JSON history, and the last 629 with ``source="bars"``.
     """
-    base = fresh_dir(spark, "report-stream")
-    paths = paths or ReportStreamPaths(f"{base}/out", f"{base}/checkpoint", f"{base}/work")
-    prepared = _prepared(spark, data_dir, source, paths.work, m, n)
+    paths = paths or new_paths(spark)
+    history = keep_history(_packed_history(spark, data_dir, source, n or (None if source == "json" else N_DEFAULT)))
     try:
-        writer = ReportBatchWriter(spark, prepared, inputs.names(spark, data_dir), paths, m, interrupt, seconds)
-        records = stream_table(spark, data_dir, "quote_messages", max_files_per_trigger)
-        q = start_report_stream(records, writer, AVAILABLE_NOW)
-        q.awaitTermination()
+        stream = ReportStream(history, materialize(inputs.names(spark, data_dir)), paths, m, seconds, late_limit, interrupt)
+        stream.start(_spread_records(spark, data_dir, max_files_per_trigger), AVAILABLE_NOW).awaitTermination()
     finally:
-        prepared.release()
+        history.unpersist()
     return paths
 
 
+def new_paths(spark: SparkSession) -> ReportStreamPaths:
+    base = fresh_dir(spark, "report-stream")
+    return ReportStreamPaths(f"{base}/out", f"{base}/checkpoint", f"{base}/quarantine")
+
+
+def _spread_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The quote table as a stream; its files are few, so their rows are spread for decoding."""
+    return stream_table(spark, data_dir, "quote_messages", max_files_per_trigger).repartition(spark.sparkContext.defaultParallelism)
+
+
 def stream_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: per 300 s interval, each symbol's latest snapshot matched against its JSON history."""
     return read_report_folders(spark, run_report_stream(spark, data_dir, "json").output)
@@ -119,7 +125,7 @@ def stream_report_from_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_static_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming report; the windows are prepared once and released when the stream stops."""
+    """The streaming report; the history is parsed and packed once, and released when the stream stops."""
     return stream_pattern_report(spark, data_dir)
 
 
@@ -167,8 +173,6 @@ class StopOnceMidWrite:
         if self.fired:
             return
         self.fired = True
-        from pastcast.streaming.report_stream import write_report_folders
-
         first = rows.select(F.min("batch")).first()[0]
         if first is not None:
             write_report_folders(rows.filter(F.col("batch") == first), writer.paths.output)
@@ -181,8 +185,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     The interrupted trigger is not committed, so the restart runs it again
     and its folders are replaced; completed triggers are not repeated.
     """
-    base = fresh_dir(spark, "report-recovery")
-    paths = ReportStreamPaths(f"{base}/out", f"{base}/checkpoint", f"{base}/work")
+    paths = new_paths(spark)
     try:
         run_report_stream(spark, data_dir, "json", interrupt=StopOnceMidWrite(), paths=paths)
     except StreamingQueryException:
@@ -321,7 +324,8 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per interval and reason, how many messages the report stream set aside, read from its quarantine."""
-    paths = run_report_stream(spark, data_dir)
+    paths = new_paths(spark)
+    start_quarantine_stream(_spread_records(spark, data_dir), paths, AVAILABLE_NOW).awaitTermination()
     set_aside = messages.distinct_records(spark.read.parquet(paths.quarantine))
     batch = batch_start(F.col("msg_ts")).alias("batch_start")
     return set_aside.groupBy(batch, "reason").agg(F.count(F.lit(1)).alias("n_messages"))

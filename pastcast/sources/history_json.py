@@ -101,9 +101,16 @@ def unpivot_prices(lines: DataFrame) -> DataFrame:
     )
 
 
+def packed_history(lines: DataFrame, n: int | None = None) -> DataFrame:
+    """One row per symbol: labels and prices of its last ``n`` bars (all when None), in label order."""
+    entries = F.col("entries")
+    kept = F.when(F.size(entries) > n, F.slice(entries, -n, n)).otherwise(entries) if n else entries
+    chosen = chosen_lines(lines).withColumn("entries", kept)
+    return chosen.select("symb", labels_of(F.col("entries")).alias("labels"), prices_of(F.col("entries")).alias("prices"))
+
+
 def history_bars(lines: DataFrame) -> DataFrame:
     """The JSON history as indexed bars: symb, idx (0-based, label order), ts (label), price."""
-    chosen = chosen_lines(lines).select("symb", labels_of(F.col("entries")).alias("labels"), prices_of(F.col("entries")).alias("prices"))
-    return chosen.select(
+    return packed_history(lines).select(
         "symb", F.posexplode(F.arrays_zip(F.col("labels").alias("ts"), F.col("prices").alias("price")))
     ).select("symb", F.col("pos").cast("int").alias("idx"), F.col("col.ts").alias("ts"), F.col("col.price").alias("price"))

@@ -11,7 +11,7 @@ import builders
 from pastcast.operators.merge import BarsTable
 from pastcast.plans import stream_jobs
 from pastcast.sources import history_json, messages, report_csv
-from pastcast.streaming import monitor
+from pastcast.streaming import monitor, report_stream
 from pastcast.streaming.report_stream import ReportStreamPaths, read_report_folders
 
 
@@ -28,9 +28,33 @@ def test_an_interval_that_loses_its_query_loses_its_rows(spark, tmp_path):
     for offset in (0, 1):
         _append(records.filter(F.col("koffset") == offset), str(tmp_path / "quote_messages.parquet"))
     for files, name in ((1, "two"), (None, "one")):
-        paths = ReportStreamPaths(*(str(tmp_path / name / x) for x in ("out", "check", "work")))
+        paths = ReportStreamPaths(*(str(tmp_path / name / x) for x in ("out", "check", "quarantine")))
         stream_jobs.run_report_stream(spark, str(tmp_path), paths=paths, max_files_per_trigger=files)
         assert read_report_folders(spark, paths.output).count() == 0
+        assert not list((tmp_path / name / "out").glob("batch=*"))
+
+
+def test_a_trigger_scores_and_writes_only_what_changed(spark, tmp_path, monkeypatch):
+    prices = [float(100 + (k * 37) % 50) for k in range(90)]
+    builders.history_lines(spark, {"A1": prices, "A2": prices[9:]}).write.parquet(str(tmp_path / "history_json.parquet"))
+    builders.names(spark, [("A1", "One")]).write.parquet(str(tmp_path / "symbol_names.parquet"))
+    values = [builders.snapshot_value(s, prices[k : k + 59]) for k, s in enumerate(["A1", "A2", "A1", "A1"])]
+    records = builders.records(spark, values, seconds_apart=200)
+    # The second file repeats a record and adds one to the second interval; the last comes too late for its interval.
+    for offsets in ([0, 1, 2], [1, 3], [0]):
+        _append(records.filter(F.col("koffset").isin(offsets)), str(tmp_path / "quote_messages.parquet"))
+    written = []
+    plain = report_stream.write_report_folders
+
+    def spy(rows, output):
+        written.append(sorted({(r.batch - 1586134800, r.symb) for r in rows.select("batch", "symb").collect()}))
+        plain(rows, output)
+
+    monkeypatch.setattr(report_stream, "write_report_folders", spy)
+    paths = ReportStreamPaths(*(str(tmp_path / x) for x in ("out", "check", "quarantine")))
+    stream_jobs.run_report_stream(spark, str(tmp_path), paths=paths, max_files_per_trigger=1, late_limit=3600)
+    assert written == [[(0, "A1"), (0, "A2"), (300, "A1")], [(600, "A1")], []]
+    assert read_report_folders(spark, paths.output).count() == 4 * 59
 
 
 def test_late_records_are_counted(spark, tmp_path):

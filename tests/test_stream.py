@@ -12,7 +12,7 @@ from pastcast.operators.dense_search import best_windows
 from pastcast.operators.windows import prepared_windows
 from pastcast.plans import inputs, stream_jobs
 from pastcast.session import materialize
-from pastcast.streaming.report_stream import PreparedHistory, ReportStreamPaths, read_report_folders
+from pastcast.streaming.report_stream import ReportStreamPaths, read_report_folders
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def split_tables(spark, sf_small, tmp_path_factory):
 
 
 def _paths(tmp_path):
-    return ReportStreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "work"))
+    return ReportStreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "quarantine"))
 
 
 def _rows(df):
@@ -81,20 +81,19 @@ def test_query_length_and_interval_can_be_set(spark, split_tables, tmp_path):
 
 
 def test_kept_windows_are_not_shuffled_by_a_trigger(spark, split_tables):
-    hist = inputs.history(spark, split_tables)
-    kept = PreparedHistory.keep(prepared_windows(hist, 59), hist, True, 8)
+    kept = prepared_windows(inputs.history(spark, split_tables), 59).repartition(8, "symb").persist()
     try:
         queries = materialize(inputs.queries(spark, split_tables))
-        best = best_windows(queries, kept.windows, [])
+        best = best_windows(queries, kept, [])
         assert best.count() > 0
         plan = best._jdf.queryExecution().executedPlan().toString()
         above, cached = plan.split("InMemoryTableScan", 1)[0].splitlines(), "InMemoryTableScan" in plan
         group = next(i for i, line in enumerate(above) if "FlatMapCoGroupsInPandas" in line)
         assert cached and not any("Exchange" in line for line in above[group:])
-        split = best_windows(queries, kept.windows, [], bucket_size=0.5)
+        split = best_windows(queries, kept, [], bucket_size=0.5)
         assert _rows(split) == _rows(best)
     finally:
-        kept.release()
+        kept.unpersist()
 
 
 def test_latest_snapshot_state_equals_batch(spark, split_tables):
