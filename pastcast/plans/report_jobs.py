@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastcast import M_DEFAULT
+from pastcast import M_DEFAULT, N_DEFAULT
 from pastcast.functions.series import yyyymmdd
 from pastcast.operators import queries as query_ops
 from pastcast.operators import report as report_ops
+from pastcast.operators import revisions
 from pastcast.operators import search as search_ops
 from pastcast.plans import inputs, search_jobs
 from pastcast.sources import messages
@@ -134,3 +135,11 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("ok")
     )
     return j.select("symb", "n_hist", "n_query", status.alias("status"))
+
+
+def match_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's matches in the history known that morning and in the history as completed and corrected since."""
+    snaps = messages.snapshots(inputs.records(spark, data_dir), dedup=False).withColumn("quote_date", F.to_date("msg_ts"))
+    latest = query_ops.latest_snapshots(snaps, ["quote_date"]).where(F.size("prices") >= M_DEFAULT)
+    queries = latest.select("symb", "quote_date", F.slice("prices", -M_DEFAULT, M_DEFAULT).alias("prices"))
+    return revisions.match_revisions(inputs.daily_bars(spark, data_dir), queries, M_DEFAULT, N_DEFAULT)

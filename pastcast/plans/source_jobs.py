@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pastcast import N_DEFAULT
 from pastcast.functions.series import yyyymmdd
 from pastcast.functions.text import nfc, squeezed
 from pastcast.plans import inputs
-from pastcast.sources import history_json
+from pastcast.sources import history_json, messages
 from pastcast.sources import names as name_source
 from pastcast.sources.tables import read_table
 from pastcast.session import fresh_dir, save_table
@@ -80,3 +81,12 @@ def names_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "names-json")
     name_source.write_names_json_array(read_table(spark, data_dir, "symbol_names"), out)
     return name_source.read_names_json_array(spark, out)
+
+
+def history_roll_forward(spark: SparkSession, data_dir: str, n: int = N_DEFAULT) -> DataFrame:
+    """Write the history with the live days added, as the files that the next run starts from; returns what they hold."""
+    out = fresh_dir(spark, "rolled-history")
+    snaps = messages.snapshots(inputs.records(spark, data_dir), dedup=False)
+    rolled = history_json.rolled_forward(inputs.history_lines(spark, data_dir), snaps, n)
+    history_json.json_lines(rolled).write.text(out)
+    return history_json.unpivot_prices(history_json.read_text_lines(spark, out))

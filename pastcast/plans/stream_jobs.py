@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from pastcast import BATCH_SECONDS, M_DEFAULT, N_DEFAULT
 from pastcast.functions.series import yyyymmdd
 from pastcast.operators import windows as window_ops
+from pastcast.operators import queries as query_ops
 from pastcast.operators.intervals import interval_queries, interval_report, with_interval
+from pastcast.operators.report import report_rows
+from pastcast.operators.search import search
 from pastcast.plans import inputs
 from pastcast.session import fresh_dir, materialize
 from pastcast.sources import history_json, messages
+from pastcast.sources.json_fields import MINUTE_FIELD
 from pastcast.sources.tables import stream_table
+from pastcast.streaming import minute_bars as minutes
 from pastcast.streaming import monitor
 from pastcast.streaming.batches import batch_start
 from pastcast.streaming.changes_log import ChangesLog
@@ -261,6 +266,32 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minute_bars(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One-minute price bars per symbol, kept up to date as messages arrive in any order."""
+    bars = minutes.minute_bars(_spread_records(spark, data_dir, max_files_per_trigger))
+    schema = "symb string, minute_start timestamp, open double, high double, low double, close double, n_ticks bigint"
+    return _run_update_stream(spark, bars, ["symb", "minute_start"], schema, "minute-bars")
+
+
+def minute_pattern_report(spark: SparkSession, data_dir: str, m: int = M_DEFAULT, n: int = N_DEFAULT) -> DataFrame:
+    """Each symbol's latest minutes beside the most similar stretch of the minutes before."""
+    label = F.date_format("minute_start", "yyyyMMddHHmm").alias("label")
+    packed = minute_bars(spark, data_dir).groupBy("symb").agg(F.sort_array(F.collect_list(F.struct(label, "close"))).alias("bars"))
+    return minute_report(packed.select("symb", F.col("bars.label").alias("labels"), F.col("bars.close").alias("prices")), inputs.names(spark, data_dir), m, n)
+
+
+def minute_report(packed: DataFrame, names: DataFrame, m: int, n: int) -> DataFrame:
+    """The report of packed minute bars (symb, labels, prices), which pass through wide JSON as daily ones do."""
+    lines = history_json.json_lines(packed).select(F.lit("minutes").alias("file_name"), F.lit(1).alias("line_no"), F.col("value").alias("line"))
+    bars = materialize(history_json.packed_history(lines, n + m, MINUTE_FIELD).where(F.size("prices") >= m))
+    queries = materialize(query_ops.scale_query(bars, m))
+    before = F.size("prices") - m
+    past = F.arrays_zip(F.slice("labels", F.lit(1), before).alias("ts"), F.slice("prices", F.lit(1), before).alias("price"))
+    history = materialize(bars.select("symb", F.posexplode(past)).select("symb", F.col("pos").cast("int").alias("idx"), "col.ts", "col.price"))
+    best = search(queries, window_ops.prepared_windows(history, m), m)
+    return report_rows(best, history, queries, names, m, date_history=False)
+
+
 def topic_subscribe(spark: SparkSession, data_dir: str, topic: str = "quote-snapshots") -> DataFrame:
     """Records of the topic as a stream from the earliest offset, each (partition, offset) once.
 

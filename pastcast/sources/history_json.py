@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pastcast.sources.json_fields import (
+    DATE_FIELD,
     count_date_fields,
     dated_prices,
     labels_of,
@@ -24,20 +25,30 @@ from pastcast.sources.json_fields import (
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON text files as (file_name, line_no, line) rows.
+    """Read JSON text files as (file_name, line_no, line) rows; lines are numbered from 1 in each file.
 
-    Text files carry no line numbers, so ``line_no`` is an id that grows
-    with the position in the read order; it only breaks ties between lines
-    of the same symbol.  Stored tables of lines already carry real numbers.
+    Large files are read in splits by several tasks.  A line's number is its
+    place in its split plus the lines of the splits before it, which come from
+    a table with one row per split.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
     )
+    splits = lines.groupBy("file_name", "split").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    starts = splits.select("file_name", "split", (F.coalesce(before, F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(starts, ["file_name", "split"]).select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def json_lines(packed: DataFrame) -> DataFrame:
+    """Packed history (symb, labels, prices) as wide JSON text, one object per symbol in ``value``."""
+    fields = F.transform(F.arrays_zip("labels", "prices"), lambda bar: F.concat(F.lit('"'), bar["labels"], F.lit('":'), bar["prices"].cast("string")))
+    symb = F.substring(F.to_json(F.struct("symb")), 2, 1 << 30)
+    return packed.select(F.concat(F.lit("{"), F.array_join(F.concat(fields, F.array(symb)), ",")).alias("value"))
+
+
+def parse_lines(lines: DataFrame, field: str = DATE_FIELD) -> DataFrame:
     """Decode every line; adds symb, entries (sorted dated prices), n_fields and reason.
 
     reason, first rule that wins: 'empty' for empty or blank text,
@@ -55,8 +66,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         parsed.withColumn("reason", reason)
-        .withColumn("n_fields", count_date_fields(F.col("_obj")).cast("int"))
-        .withColumn("entries", dated_prices(F.col("_obj")))
+        .withColumn("n_fields", count_date_fields(F.col("_obj"), field).cast("int"))
+        .withColumn("entries", dated_prices(F.col("_obj"), field))
         .drop("_values", "_obj")
     )
 
@@ -85,9 +96,9 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return rows_where(parsed, F.col("reason").isNotNull(), ["file_name", "line_no", "reason", "length"])
 
 
-def chosen_lines(lines: DataFrame) -> DataFrame:
+def chosen_lines(lines: DataFrame, field: str = DATE_FIELD) -> DataFrame:
     """Per symbol the valid line with the greatest (file_name, line_no)."""
-    valid = rows_where(parse_lines(lines), F.col("reason").isNull(), ["file_name", "line_no", "symb", "entries"])
+    valid = rows_where(parse_lines(lines, field), F.col("reason").isNull(), ["file_name", "line_no", "symb", "entries"])
     w = Window.partitionBy("symb").orderBy(F.col("file_name").desc(), F.col("line_no").desc())
     return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
@@ -101,11 +112,11 @@ def unpivot_prices(lines: DataFrame) -> DataFrame:
     )
 
 
-def packed_history(lines: DataFrame, n: int | None = None) -> DataFrame:
+def packed_history(lines: DataFrame, n: int | None = None, field: str = DATE_FIELD) -> DataFrame:
     """One row per symbol: labels and prices of its last ``n`` bars (all when None), in label order."""
     entries = F.col("entries")
     kept = F.when(F.size(entries) > n, F.slice(entries, -n, n)).otherwise(entries) if n else entries
-    chosen = chosen_lines(lines).withColumn("entries", kept)
+    chosen = chosen_lines(lines, field).withColumn("entries", kept)
     return chosen.select("symb", labels_of(F.col("entries")).alias("labels"), prices_of(F.col("entries")).alias("prices"))
 
 
@@ -114,3 +125,21 @@ def history_bars(lines: DataFrame) -> DataFrame:
     return packed_history(lines).select(
         "symb", F.posexplode(F.arrays_zip(F.col("labels").alias("ts"), F.col("prices").alias("price")))
     ).select("symb", F.col("pos").cast("int").alias("idx"), F.col("col.ts").alias("ts"), F.col("col.price").alias("price"))
+
+
+def rolled_forward(lines: DataFrame, snaps: DataFrame, n: int) -> DataFrame:
+    """The history with the prices of later snapshots, packed (symb, labels, prices), each symbol's last ``n`` bars.
+
+    A day's price comes from the latest snapshot that holds the day, else from
+    the old history.  So running it once, or day by day on its own output,
+    ends in the same history.
+    """
+    old = unpivot_prices(lines).withColumn("source", F.struct(F.lit(None).cast("timestamp").alias("msg_ts"), F.lit(0).alias("kpartition"), F.lit(0).cast("bigint").alias("koffset")))
+    new = snaps.select(
+        "symb", F.struct("msg_ts", "kpartition", "koffset").alias("source"),
+        F.inline(F.arrays_zip(F.col("labels").alias("bar_label"), F.col("prices").alias("price"))),
+    )
+    bars = old.unionByName(new).groupBy("symb", "bar_label").agg(F.max_by("price", "source").alias("price"))
+    packed = bars.groupBy("symb").agg(F.sort_array(F.collect_list(F.struct("bar_label", "price"))).alias("bars"))
+    last = F.when(F.size("bars") > n, F.slice("bars", -n, n)).otherwise(F.col("bars"))
+    return packed.select("symb", last.alias("bars")).select("symb", F.col("bars.bar_label").alias("labels"), F.col("bars.price").alias("prices"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_FIELD = r"^[0-9]{8}$"
+MINUTE_FIELD = r"^[0-9]{12}$"
 SYMB_IS_STRING = r'"symb"\s*:\s*"'
 #: Texts where a pattern cannot tell whose field ``symb`` is: with escapes or nested objects.
 AMBIGUOUS = r"(?s)\\|\{.*\{"
@@ -62,9 +63,9 @@ def is_price(value: Column) -> Column:
     return value.rlike(NUMBER) & (F.abs(value.try_cast("double")) < F.lit(float("inf")))
 
 
-def dated_prices(obj: Column) -> Column:
+def dated_prices(obj: Column, field: str = DATE_FIELD) -> Column:
     """Date-named fields with a price, sorted by label: array<struct<key, value>>."""
-    kept = F.map_filter(obj, lambda k, v: k.rlike(DATE_FIELD) & is_price(v))
+    kept = F.map_filter(obj, lambda k, v: k.rlike(field) & is_price(v))
     return F.sort_array(F.map_entries(kept))
 
 
@@ -76,6 +77,6 @@ def prices_of(entries: Column) -> Column:
     return F.transform(entries, lambda e: e["value"].try_cast("double"))
 
 
-def count_date_fields(obj: Column) -> Column:
-    """How many fields are named by an 8-digit date, whatever their value."""
-    return F.size(F.filter(F.map_keys(obj), lambda k: k.rlike(DATE_FIELD)))
+def count_date_fields(obj: Column, field: str = DATE_FIELD) -> Column:
+    """How many fields are named by a date, whatever their value."""
+    return F.size(F.filter(F.map_keys(obj), lambda k: k.rlike(field)))
