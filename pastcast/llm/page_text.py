@@ -14,9 +14,10 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import Any
 
 import pandas as pd
 import xxhash
@@ -38,6 +39,8 @@ DROPPED_NAMES = set(
     "masthead menu modal nav navbar navigation newsletter notice popup promo related respond share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+#: Words that may stand beside them in a name and change nothing.
+FILLERS = set("area bar block box button buttons consent form group icons item items links list posts section signup slot unit".split())
 ARTICLE_NAMES = set("article content entry main post story body text".split())
 
 #: Text belongs to the template if so many different pages of a host, and half of them, have it at the same place.
@@ -45,12 +48,12 @@ TEMPLATE_PAGES = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[/!?a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""",
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"'=]+|=\s*"[^"]*"|=\s*'[^']*'|["'=])*+)(?:>|\Z)|<[/!?a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 #: An element of a kind ends an open one of the same group.
-_ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 
 
@@ -73,8 +76,8 @@ def _events(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
                 del path[len(open_tags) - 1 - open_tags[::-1].index(tag) :]
         elif tag not in VOID:
             ended = _ENDS.get(tag, set()) | ({"p"} if tag in _ENDS_P else set())
-            if open_tags and open_tags[-1] in ended:
-                del path[-1]
+            while open_tags and open_tags[-1] in ended:
+                del path[-1], open_tags[-1]
             names = " ".join("".join(g) for g in _NAME.findall(m[4])).lower()
             path.append(".".join([tag, *sorted(set(re.sub("[0-9.]+", "", names).split()))]))
         yield tuple(path), None
@@ -85,7 +88,8 @@ def _dropped(label: str) -> bool:
     tag, *names = label.split(".")
     if tag in DROPPED or tag in ("html", "body", "article", "main"):
         return tag in DROPPED
-    return any(words and DROPPED_NAMES.issuperset(words) for words in (re.findall("[a-z]+", name) for name in names))
+    parts = (set(re.findall("[a-z]+", name)) - FILLERS for name in names)
+    return any(words and DROPPED_NAMES.issuperset(words) for words in parts)
 
 
 @lru_cache(100_000)
@@ -112,6 +116,19 @@ def _shown(page: str) -> list[tuple[tuple[str, ...], str | None, bool]]:
     return [(path, text, in_article(path)) for path, text, _ in events]
 
 
+def _run(step: Generator) -> Any:
+    """Run a generator that yields the generators it needs the results of; pages may nest deeper than Python calls can."""
+    waiting, result = [step], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
+
 # An expression is a list of [label, quantifier, children]; quantifiers are "", "?", "+" and "*".
 
 
@@ -120,28 +137,66 @@ def _joined(a: str, b: str, repeated: bool = False) -> str:
     return "*" if optional and many else "?" if optional else "+" if many else ""
 
 
-def _fold(items: list) -> list:
+def _fold(items: list) -> Generator:
     """Turn neighbours of one kind into a repeated group."""
     out: list = []
     for label, quantifier, children in items:
         if out and out[-1][0] == label:
-            out[-1] = [label, _joined(out[-1][1], quantifier, repeated=True), align(out[-1][2], children)]
+            inner = yield _align(out[-1][2], children)
+            out[-1] = [label, _joined(out[-1][1], quantifier, repeated=True), inner]
         else:
             out.append([label, quantifier, children])
     return out
 
 
-def align(a: list, b: list) -> list:
-    """The expression that covers both: equal elements are matched in order, the others become optional."""
-    if a == b:
+def _align(a: list, b: list) -> Generator:
+    if not a and not b:
         return a
     out: list = []
     for kind, i, j, k, n in SequenceMatcher(None, [x[0] for x in a], [x[0] for x in b], autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [[x[0], _joined(x[1], y[1]), align(x[2], y[2])] for x, y in zip(a[i:j], b[k:n], strict=True)]
+            for x, y in zip(a[i:j], b[k:n], strict=True):
+                inner = yield _align(x[2], y[2])
+                out.append([x[0], _joined(x[1], y[1]), inner])
         else:
             out += [[x[0], _joined(x[1], "?"), x[2]] for x in [*a[i:j], *b[k:n]]]
-    return _fold(out)
+    return (yield _fold(out))
+
+
+def align(a: list, b: list) -> list:
+    """The expression that covers both: equal elements are matched in order, the others become optional."""
+    return _run(_align(a, b))
+
+
+def _folded(items: list) -> Generator:
+    out = []
+    for label, quantifier, children in items:
+        inner = yield _folded(children)
+        out.append([label, quantifier, inner])
+    return (yield _fold(out))
+
+
+def packed(expression: list) -> str:
+    """An expression as JSON without nesting: label, quantifier and number of children of each element, parents first."""
+    out, todo = [], expression[::-1]
+    while todo:
+        label, quantifier, children = todo.pop()
+        out.append([label, quantifier, len(children)])
+        todo += children[::-1]
+    return json.dumps(out)
+
+
+def unpacked(text: str) -> list:
+    root: list = []
+    open_lists: list[list] = [[root, -1]]
+    for label, quantifier, n in json.loads(text):
+        while not open_lists[-1][1]:
+            open_lists.pop()
+        children: list = []
+        open_lists[-1][0].append([label, quantifier, children])
+        open_lists[-1][1] -= 1
+        open_lists.append([children, n])
+    return root
 
 
 def _text_key(path: tuple[str, ...], text: str) -> int:
@@ -169,10 +224,7 @@ def page_expression(page: str, template: frozenset[int] = frozenset()) -> list:
         if text is not None and not (template and _text_key(path, text) in template):
             (nodes[-1][1] if nodes else root).append(["#", "", []])
 
-    def folded(items: list) -> list:
-        return _fold([[label, quantifier, folded(children)] for label, quantifier, children in items])
-
-    return folded(root)
+    return _run(_folded(root))
 
 
 def article_paths(wrapper: list) -> list[list[str]]:
@@ -184,17 +236,16 @@ def article_paths(wrapper: list) -> list[list[str]]:
     """
     found: list[tuple[tuple[int, int, int], list[str]]] = []
 
-    def visit(items: list, path: list[str]) -> None:
-        for label, _, children in items:
-            if label == "#":
-                continue
-            here, named = [*path, label], _article_rank(label)
-            slots = sum((2 if q in ("+", "*") else 1) for _, q, inner in children if any(x[0] == "#" for x in inner))
-            if named or slots:
-                found.append(((named, slots, -len(here)), here))
-            visit(children, here)
-
-    visit(wrapper, [])
+    todo = [(item, []) for item in wrapper[::-1]]
+    while todo:
+        (label, _, children), path = todo.pop()
+        if label == "#":
+            continue
+        here, named = [*path, label], _article_rank(label)
+        slots = sum((2 if q in ("+", "*") else 1) for _, q, inner in children if any(x[0] == "#" for x in inner))
+        if named or slots:
+            found.append(((named, slots, -len(here)), here))
+        todo += [(child, here) for child in children[::-1]]
     return [path for _, path in sorted(found, key=lambda x: x[0], reverse=True)]
 
 
@@ -230,7 +281,7 @@ def _host(url: str = "url") -> Column:
 
 
 def _expressions(pages: pd.Series, templates: pd.Series) -> pd.Series:
-    return pd.Series([json.dumps(page_expression(p or "", _template(t))) for p, t in zip(pages, templates, strict=True)], dtype=object)
+    return pd.Series([packed(page_expression(p or "", _template(t))) for p, t in zip(pages, templates, strict=True)], dtype=object)
 
 
 def _template(keys: Iterable[int] | None) -> frozenset[int]:
@@ -257,8 +308,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def _align_group(rows: pd.DataFrame) -> pd.DataFrame:
     wrapper: list = []
     for k, expression in enumerate(sorted(rows.expression)):
-        wrapper = align(wrapper, json.loads(expression)) if k else json.loads(expression)
-    return rows.head(1).assign(expression=json.dumps(wrapper))
+        wrapper = align(wrapper, unpacked(expression)) if k else unpacked(expression)
+    return rows.head(1).assign(expression=packed(wrapper))
 
 
 def host_wrappers(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -282,7 +333,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     empty text.  Pages without a host share one wrapper.
     """
     templates = save_table(host_templates(pages), "page-templates")
-    articles = F.pandas_udf(lambda w: w.map(lambda x: json.dumps(article_paths(json.loads(x)))), "string")
+    articles = F.pandas_udf(lambda w: w.map(lambda x: json.dumps(article_paths(unpacked(x)))), "string")
     wrappers = host_wrappers(pages, templates).select("host", articles("expression").alias("articles"))
     rules = save_table(wrappers.join(templates, "host"), "wrappers")
 

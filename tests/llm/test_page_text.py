@@ -1,4 +1,6 @@
-from pastcast.llm.page_text import align, article_path, extract, main_text, page_expression
+import pytest
+
+from pastcast.llm.page_text import align, article_path, article_paths, extract, main_text, packed, page_expression, unpacked
 
 PAGE = (
     "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><ul><li>Menu<li>Two</ul></nav>"
@@ -43,3 +45,28 @@ def test_common_text_is_template_and_each_page_has_its_own_article(spark):
     pages = spark.createDataFrame([(k, "http://a.b/", p) for k, p in texts.items()], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in main_text(pages).collect()}
     assert found == {k: f"One {k} Two {k}" for k in range(6)} | {10: "Other", 11: "Bare"}
+
+
+def text_of(page: str) -> str:
+    return extract(page, article_paths(page_expression(page)))
+
+
+def test_pages_nested_deeper_than_calls(spark):
+    items = "<ul>" + "".join(f"<li><p>item{k}" for k in range(700)) + "</ul>"
+    deep = "<div>" * 1500 + "<p>inner</p>" + "text</div>" * 1500
+    pages = spark.createDataFrame([(1, "http://a.b/", items), (2, "http://a.b/", deep), (3, "http://a.b/", deep + "<p>more")], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert found[1] == " ".join(f"item{k}" for k in range(700))
+    assert found[2].startswith("inner text text") and found[2].count("text") == 1500
+    expression = page_expression(deep)
+    assert packed(unpacked(packed(expression))) == packed(expression)
+
+
+def test_a_quote_opens_a_value_only_after_an_equals_sign():
+    assert text_of("<p title=it's>One</p><p>Two</p><p>don't stop</p>") == "One Two don't stop"
+    assert text_of("<p title = 'a > b' class=\"x>y\">One</p><p '>Two</p>") == "One Two"
+
+
+@pytest.mark.parametrize("name", ["ad-slot", "share-buttons", "comment-list", "related-posts", "newsletter-signup", "cookie-consent"])
+def test_parts_inside_an_article_are_left_out(name):
+    assert text_of(f"<article><p>One</p><div class='{name}'><p>x</p></div><p>Two</p></article>") == "One Two"
