@@ -170,4 +170,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that repeat no benchmark passage, with their own columns."""
-    return benchmark_matches(docs, benchmark).where("overlap.n_hit = 0").select(docs.columns)
+    held = docs.withColumnRenamed("overlap", "__own_overlap")
+    clean = benchmark_matches(held, benchmark).where("overlap.n_hit = 0").drop("overlap")
+    return clean.withColumnRenamed("__own_overlap", "overlap").select(docs.columns)

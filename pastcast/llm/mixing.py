@@ -207,4 +207,5 @@ def mixing_probabilities(
 
 def sample_mixture(docs: DataFrame, **settings) -> DataFrame:
     """The documents drawn into the mixture, with their own columns."""
-    return mixing_probabilities(docs, **settings).where("mix.kept").select(docs.columns)
+    drawn = mixing_probabilities(docs.withColumnRenamed("mix", "__own_mix"), **settings).where("mix.kept").drop("mix")
+    return drawn.withColumnRenamed("__own_mix", "mix").select(docs.columns)
