@@ -60,14 +60,21 @@ class SecretFinder:
         return sum(map(len, parts)) < CHARS_PER_TOKEN * sum(len(self.encoding.encode_ordinary(part)) for part in parts)
 
     def find(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """(start, kind, end) of every secret; ``kind`` indexes KINDS."""
+        """(start, kind, end) of every secret; ``kind`` indexes KINDS.
+
+        Random strings are sought between the known forms, so a key joined to
+        a known one is found as well.
+        """
         known = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
         known += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
         known += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
         yield from known
-        for m in _RUN.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, _, b in known) and self._random(m[0]):
-                yield m.start(), 3, m.end()
+        start = 0
+        for a, _, b in [*sorted(known), (len(text), 0, 0)]:
+            for m in _RUN.finditer(text, start, a):
+                if self._random(m[0]):
+                    yield m.start(), 3, m.end()
+            start = max(start, b)
 
 
 def find_secrets(spark: SparkSession, vocabulary_path: str, text: str = "text") -> Column:

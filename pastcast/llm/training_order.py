@@ -1,26 +1,30 @@
 """Training-order shards: token ids of fixed-length sequences, in a keyed random order.
 
-Texts are tokenized, joined by an end mark and cut into sequences of equal
-length.  A keyed Feistel permutation, walked until it lands in range, gives
-every sequence its place in the order, so no table of the order is stored.
-The places are wider than the number of sequences, which is therefore not
-needed beforehand: texts are tokenized once and their ids shuffled once.  Each
-shard file holds one range of places at a fixed stride, and a sequence's slot
-is its rank in the whole order.  Training can resume at any slot with one
-seek, at ``byte_offset`` of its shard.
+Texts are tokenized and cut into pieces of one sequence length.  A keyed
+Feistel permutation, walked until it lands in range, gives every piece its
+place in the order, so no table of the order is stored.  The places are wider
+than the number of pieces, which is therefore not needed beforehand: texts are
+tokenized once and their ids shuffled once.  Each shard file holds one range
+of places at a fixed stride; the short ends of texts are joined there, in the
+order of their places, to whole sequences.  A sequence's slot is its rank in
+the whole order.  Training can resume at any slot with one seek, at
+``byte_offset`` of its shard.
+
+Places follow from the documents alone, so the same rows give the same shards
+however they are partitioned.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow
 import pyarrow.fs
 import tiktoken
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pastcast.llm.secrets import SPLIT, load_ranks
@@ -31,9 +35,7 @@ SEQUENCE_TOKENS = 512
 #: Bytes of text in a shard; about half as many bytes of token ids.
 SHARD_TEXT = 64 << 20
 END = 50_256
-#: Numbers for the sequences of one input partition, and for all of them.
-PER_PART = 10**9
-PLACES = PER_PART * 10**6
+PLACES = 10**15
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -68,36 +70,61 @@ class Encoder:
         return np.append(self.made.encode_ordinary(text), END).astype("<u2")
 
 
-def _sequences(docs: DataFrame, vocabulary_path: str, length: int) -> DataFrame:
-    """number, doc_ids, n_tokens, tokens: each input partition packed into sequences of ``length`` ids.
+def _pieces(docs: DataFrame, vocabulary_path: str, length: int) -> DataFrame:
+    """number, doc_id, piece, tokens: every text's ids in pieces of ``length``, the last of a text mostly shorter.
 
-    Rows are sorted first, so a task that runs again packs the same sequences.
+    Numbers count up from a hash of the document.
     """
-    columns = ["number", "doc_ids", "n_tokens", "tokens"]
+    columns = ["number", "doc_id", "piece", "tokens"]
     shared = Shared(docs.sparkSession, Encoder(load_ranks(vocabulary_path)))
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = TaskContext.get().partitionId() * PER_PART
-        rest, owners = np.empty(0, "<u2"), []
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
-                if not text:
-                    continue
-                rest, owners = np.concatenate([rest, shared.get().ids(text)]), [*owners, doc_id]
-                whole = len(rest) // length
-                for k in range(whole):
-                    rows.append((number, owners, length, rest[k * length : (k + 1) * length].tobytes()))
-                    number, owners = number + 1, owners[-1:]
-                rest = rest[whole * length :]
-                owners = owners if len(rest) else []
+            for doc_id, text, first in zip(batch.doc_id, batch.text, batch["first"], strict=True):
+                ids = shared.get().ids(text)
+                rows += [((first + k) % PLACES, doc_id, k, ids[k * length : (k + 1) * length].tobytes()) for k in range(-(-len(ids) // length))]
             yield pd.DataFrame(rows, columns=columns)
-        if len(rest):
-            padded = np.append(rest, np.full(length - len(rest), END, "<u2"))
-            yield pd.DataFrame([(number, owners, len(rest), padded.tobytes())], columns=columns)
 
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").sortWithinPartitions("doc_id", "text")
-    return ids.mapInPandas(pack, "number long, doc_ids array<long>, n_tokens int, tokens binary")
+    # As text, since pandas turns whole numbers beside nulls into floats.
+    doc_id = F.col("doc_id").cast("string")
+    texts = docs.where("text <> ''").select(doc_id.alias("doc_id"), "text", F.pmod(F.xxhash64(doc_id, "text"), F.lit(PLACES)).alias("first"))
+    return texts.mapInPandas(cut, "number long, doc_id string, piece int, tokens binary")
+
+
+class _Shard:
+    """One shard file: whole pieces as they come, and the ends of texts joined to sequences."""
+
+    def __init__(self, stream: pyarrow.NativeFile, stride: int) -> None:
+        self.stream, self.stride, self.written = stream, stride, 0
+        self.rest, self.owners = b"", []
+
+    def _write(self, tokens: bytes, owners: list) -> tuple[int, int, list]:
+        self.stream.write(tokens + np.full((self.stride - len(tokens)) // 2, END, "<u2").tobytes())
+        self.written += 1
+        return self.written - 1, len(tokens) // 2, owners
+
+    def add(self, tokens: bytes, doc_id: str | None) -> Iterator[tuple[int, int, list]]:
+        """Position, number of ids and documents of each sequence that this piece completes."""
+        if len(tokens) == self.stride:
+            yield self._write(tokens, [doc_id])
+            return
+        self.rest, self.owners = self.rest + tokens, [*self.owners, doc_id]
+        if len(self.rest) >= self.stride:
+            yield self._write(self.rest[: self.stride], self.owners)
+            self.rest = self.rest[self.stride :]
+            self.owners = [doc_id] if self.rest else []
+
+    def finish(self) -> Iterator[tuple[int, int, list]]:
+        """The last sequence, filled up with end marks."""
+        if self.rest:
+            yield self._write(self.rest, self.owners)
+
+
+def _file_system(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system, which is Spark's default one if the path names none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
 
 
 def write_training_shards(
@@ -113,9 +140,10 @@ def write_training_shards(
     Columns: slot, shard (file name), byte_offset, n_tokens (without padding),
     doc_ids (the documents in it, in order).  Ids are 16-bit little-endian.
     Null and empty texts have no tokens and are in no sequence; repeated rows
-    are written as often as they occur.  A task that runs again writes the
-    same bytes to the same place.  ``out_dir`` must be a new folder on a file
-    system that every executor reaches.
+    are written as often as they occur, and a null doc_id stays null.  Other
+    columns are ignored.  A task that runs again writes the same bytes to the
+    same place.  ``out_dir`` must be a new folder on a file system that every
+    executor reaches; without a scheme it lies on Spark's default one.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     shards = max(1, -(-text_bytes // shard_text))
@@ -124,33 +152,36 @@ def write_training_shards(
     def places(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), PLACES, key))
 
-    placed = _sequences(docs, vocabulary_path, length).withColumn("place", F.pandas_udf(places, "long")("number"))
-    ranged = placed.select("place", "doc_ids", "n_tokens", "tokens").repartitionById(shards, F.expr(f"int(place div {width})"))
-    stride = 2 * length
+    placed = _pieces(docs, vocabulary_path, length).withColumn("place", F.pandas_udf(places, "long")("number")).drop("number")
+    ranged = placed.repartitionById(shards, F.expr(f"int(place div {width})"))
+    stride, target = 2 * length, _file_system(docs.sparkSession, out_dir)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        files, root = pyarrow.fs.FileSystem.from_uri(out_dir) if "://" in out_dir or out_dir.startswith("file:") else (pyarrow.fs.LocalFileSystem(), out_dir)
+        files, root = pyarrow.fs.FileSystem.from_uri(target)
         files.create_dir(root, recursive=True)
-        name, stream, written = None, None, 0
+        name, shard = None, None
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
+
+        def listed(sequences: Iterable[tuple[int, int, list]]) -> pd.DataFrame:
+            return pd.DataFrame(sequences, columns=["position", "n_tokens", "doc_ids"]).assign(shard=name)
+
         for rows in batches:
-            if stream is None and len(rows):
+            if shard is None and len(rows):
                 name = f"shard-{rows.place.iloc[0] // width:08d}.bin"
-                stream = files.open_output_stream(draft)
-            for tokens in rows.tokens:
-                stream.write(tokens)
-            position = np.arange(written, written + len(rows))
-            written += len(rows)
-            yield rows.assign(shard=name, position=position)[["shard", "position", "n_tokens", "doc_ids"]]
-        if stream is not None:
-            stream.close()
+                shard = _Shard(files.open_output_stream(draft), stride)
+            yield listed(s for tokens, doc_id in zip(rows.tokens, rows.doc_id, strict=True) for s in shard.add(tokens, doc_id))
+        if shard is not None:
+            yield listed(shard.finish())
+            shard.stream.close()
             files.move(draft, f"{root}/{name}")
 
-    schema = "shard string, position long, n_tokens int, doc_ids array<long>"
-    index = save_table(ranged.sortWithinPartitions("place").mapInPandas(write, schema), "shard-index")
+    schema = "position long, n_tokens int, doc_ids array<string>, shard string"
+    in_order = ranged.sortWithinPartitions("place", "doc_id", "piece", "tokens")
+    index = save_table(in_order.mapInPandas(write, schema), "shard-index")
     # One row per shard: the slot of its first sequence.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     sizes = index.groupBy("shard").agg(F.count("*").alias("n"))
     firsts = sizes.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
     slot, offset = F.col("first") + F.col("position"), F.col("position") * stride
-    return index.join(firsts, "shard").select(slot.alias("slot"), "shard", offset.alias("byte_offset"), "n_tokens", "doc_ids")
+    doc_ids = F.col("doc_ids").cast("array<long>").alias("doc_ids")
+    return index.join(firsts, "shard").select(slot.alias("slot"), "shard", offset.alias("byte_offset"), "n_tokens", doc_ids)
