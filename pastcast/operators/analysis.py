@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pastcast.operators import dense_search
 from pastcast.operators.windows import prepared_windows
+from pastcast.session import materialize
 
 
 def followthrough(matches: DataFrame, history: DataFrame, m: int, h: int, keys: list[str]) -> DataFrame:
@@ -66,7 +67,7 @@ def backtest(series: DataFrame, m: int, n_hist: int, h: int, n_eval: int) -> Dat
         .filter(F.col("scaled").isNotNull())
         .select("symb", "e", "scaled", first.alias("cand_lo"), (first + (n_hist - m)).alias("cand_hi"))
     )
-    chosen = dense_search.best_windows(q, wins, ["e"])
+    chosen = dense_search.best_windows(materialize(q), wins, ["e"])
     # A symbol's bars are bounded by the trading calendar, so they fit one array.
     bars = series.groupBy("symb").agg(F.sort_array(F.collect_list(F.struct("idx", "ts", "price"))).alias("bars"))
 

@@ -158,6 +158,12 @@ def price_series(clean: DataFrame) -> DataFrame:
     )
 
 
+def recent_series(clean: DataFrame, n_max: int) -> DataFrame:
+    """Each symbol's last ``n_max`` clean bars as date-ordered arrays: symb, dates, prices."""
+    first = F.greatest(F.lit(1), F.col("n") - n_max + 1)
+    return price_series(clean).select("symb", *[F.slice(c, first, n_max).alias(c) for c in ("dates", "prices")])
+
+
 def symbol_universe(clean: DataFrame) -> DataFrame:
     """Symbols with at least one clean bar, with their bar count and date span."""
     return clean.groupBy("symb").agg(

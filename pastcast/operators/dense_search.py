@@ -26,12 +26,34 @@ from pastcast.udf_shipping import ship_by_value
 
 ship_by_value(__name__)
 
+#: Scores held at a time by one task.
+PRODUCTS = 4_000_000
+
 
 def _standardize(rows: np.ndarray) -> np.ndarray:
     c = rows - rows.mean(axis=1, keepdims=True)
     return c / np.linalg.norm(c, axis=1, keepdims=True)
 
 
+def best_columns(rows: np.ndarray, others: np.ndarray, digits: int | None = None, barred: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """For each row the place of the greatest product among ``others``, the first of equals after rounding.
+
+    Products are formed for a few rows at a time, so memory does not grow
+    with both sides.  ``barred`` gives labels to the rows and to the others; a
+    row does not choose one with its own label while there are more.
+    """
+    step = max(1, PRODUCTS // max(1, len(others)))
+    best = np.empty(len(rows), dtype=np.int64)
+    for k in range(0, len(rows), step):
+        score = rows[k : k + step] @ others.T
+        if digits is not None:
+            score = np.round(np.clip(score, -1.0, 1.0), digits)
+        if barred is not None:
+            score[barred[0][k : k + step, None] == barred[1][None, :]] = -np.inf
+        best[k : k + step] = score.argmax(axis=1)
+    return best
+
+
 def standardized_rows(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which rows of prices are flat, and the others min-max scaled to six decimals and standardized."""
     lo = prices.min(axis=1, keepdims=True)
@@ -110,41 +132,18 @@ def best_windows(queries: DataFrame, windows: DataFrame, carry: list[str], bucke
     )
 
 
-def _cell_best(cands: pd.DataFrame, queries: pd.DataFrame, exclude_same: bool, low_precision: bool) -> pd.DataFrame:
+def _cell_best(cands: pd.DataFrame, queries: pd.DataFrame, exclude_same: bool) -> pd.DataFrame:
     cols = ["symb", "match_symb", "start_idx", "similarity"]
     if cands.empty or queries.empty:
-        return pd.DataFrame(
-            {
-                "symb": pd.Series([], dtype=object),
-                "match_symb": pd.Series([], dtype=object),
-                "start_idx": pd.Series([], dtype="int32"),
-                "similarity": pd.Series([], dtype="float64"),
-            }
-        )
+        return pd.DataFrame(columns=cols)
     c = cands.sort_values(["match_symb", "start_idx"])
     cz = _standardize(np.vstack(c["scaled"].to_numpy()))
     qz = _standardize(np.vstack(queries["q_scaled"].to_numpy()))
-    if low_precision:
-        r = qz.astype(np.float32) @ cz.astype(np.float32).T
-    else:
-        r = qz @ cz.T
-    r = np.clip(r, -1.0, 1.0)
-    key = np.round(r, 9) if not low_precision else r
-    if exclude_same:
-        same = queries["symb"].to_numpy()[:, None] == c["match_symb"].to_numpy()[None, :]
-        key = np.where(same, -np.inf, key)
-    pick = key.argmax(axis=1)
-    ok = np.isfinite(key[np.arange(len(pick)), pick])
-    exact = np.einsum("ij,ij->i", qz, cz[pick])
-    out = pd.DataFrame(
-        {
-            "symb": queries["symb"].to_numpy(),
-            "match_symb": c["match_symb"].to_numpy()[pick],
-            "start_idx": c["start_idx"].to_numpy()[pick].astype("int32"),
-            "similarity": np.clip(exact, -1.0, 1.0),
-        }
-    )
-    return out[ok][cols]
+    own, others = queries["symb"].to_numpy(), c["match_symb"].to_numpy()
+    pick = best_columns(qz, cz, 9, (own, others) if exclude_same else None)
+    similarity = np.clip(np.einsum("ij,ij->i", qz, cz[pick]), -1.0, 1.0)
+    out = pd.DataFrame({"symb": own, "match_symb": others[pick], "start_idx": c["start_idx"].to_numpy()[pick], "similarity": similarity})
+    return out[out["symb"] != out["match_symb"]] if exclude_same else out
 
 
 def grid_best(
@@ -153,7 +152,6 @@ def grid_best(
     query_block: int = 2000,
     candidate_block: int = 20000,
     exclude_same: bool = False,
-    low_precision: bool = False,
 ) -> DataFrame:
     """For every query the best of all candidates, as a blocked all-pairs product.
 
@@ -163,9 +161,7 @@ def grid_best(
     product, and a final ranking keeps, per query, the best cell result:
     greatest score to 9 decimals, then the smaller match_symb and start_idx.
     Every query is copied once per candidate block and every candidate once
-    per query block, the usual cost of a distributed matrix product.  With
-    ``low_precision`` the cells score in float32 and only the chosen
-    candidate is scored again in float64.
+    per query block, the usual cost of a distributed matrix product.
     """
     from pastcast.operators.search import ranked
 
@@ -182,7 +178,7 @@ def grid_best(
         c.groupBy("_qb", "_cb")
         .cogroup(q.groupBy("_qb", "_cb"))
         .applyInPandas(
-            lambda cp, qp: _cell_best(cp, qp, exclude_same, low_precision),
+            lambda cp, qp: _cell_best(cp, qp, exclude_same),
             "symb string, match_symb string, start_idx int, similarity double",
         )
     )

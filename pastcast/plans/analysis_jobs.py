@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from pastcast import M_DEFAULT, N_DEFAULT
 from pastcast.functions.series import yyyymmdd
-from pastcast.operators import analysis, bounds, dense_search, matrix, shapes
+from pastcast.operators import analysis, dense_search, matrix, near_search, shapes
 from pastcast.operators import search as search_ops
 from pastcast.operators import windows as window_ops
 from pastcast.plans import inputs, search_jobs
-from pastcast.session import materialize
+from pastcast.session import materialize, save_table
 
 
 def _scaled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,29 +105,17 @@ def cross_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_start_date(dense_search.grid_best(q, w), w)
 
 
-def _segmented(spark: SparkSession, data_dir: str, n_seg: int) -> tuple[DataFrame, DataFrame]:
-    w = bounds.with_segments(inputs.windows(spark, data_dir).filter(F.col("scaled").isNotNull()), "scaled", M_DEFAULT, n_seg, "w")
-    q = bounds.with_segments(inputs.queries(spark, data_dir).filter(F.col("scaled").isNotNull()), "scaled", M_DEFAULT, n_seg, "q")
-    return q, w
-
-
-def approx_pattern_search(spark: SparkSession, data_dir: str, gap: float = 0.01, n_seg: int = 8) -> DataFrame:
-    """Near-best window per symbol: segment bounds prune, the survivors are scored exactly."""
-    q, w = _segmented(spark, data_dir, n_seg)
-    q = q.select("symb", F.col("scaled").alias("q_scaled"), "q_sum", "q_norm", "q_seg", "q_res")
-    pairs = bounds.with_bounds(w.join(q, "symb"), M_DEFAULT, n_seg)
-    best = search_ops.best_window(bounds.prune_and_rescore(pairs, ["symb"], gap, M_DEFAULT))
-    return best.select("symb", "start_idx", F.col("start_ts").alias("start_date"), "similarity")
+def approx_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-best window per symbol, found on the unscaled series; its score is exact."""
+    found = near_search.nearest_own_window(inputs.series(spark, data_dir), inputs.queries(spark, data_dir), M_DEFAULT)
+    return found.drop("match_symb")
 
 
 def approx_cross_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-symbol search scored in single precision; the chosen window is rescored exactly.
-
-    Single-precision scores are within about 1e-6 of the exact ones, far
-    inside the allowed gap of 0.02.
-    """
-    q, w = _cross_inputs(spark, data_dir)
-    return _with_start_date(dense_search.grid_best(q, w, low_precision=True), w)
+    """Near-best window of all symbols per query, found through an index of shapes; its score is exact."""
+    series = save_table(inputs.series(spark, data_dir), "price-series")
+    queries = save_table(inputs.queries(spark, data_dir), "queries")
+    return near_search.nearest_any_window(series, queries, M_DEFAULT)
 
 
 def query_peer_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,11 @@ def history(spark: SparkSession, data_dir: str, n_max: int | None = N_DEFAULT) -
     return window_ops.history_from_clean(clean(spark, data_dir), n_max)
 
 
+def series(spark: SparkSession, data_dir: str, n_max: int = N_DEFAULT) -> DataFrame:
+    """The same bars as ``history``, one row of arrays per symbol."""
+    return bars_ops.recent_series(clean(spark, data_dir), n_max)
+
+
 def windows(spark: SparkSession, data_dir: str, m: int = M_DEFAULT, n_max: int | None = N_DEFAULT) -> DataFrame:
     return window_ops.prepared_windows(history(spark, data_dir, n_max), m)
 
