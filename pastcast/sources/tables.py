@@ -31,6 +31,12 @@ def read_if_exists(load: Callable[[], DataFrame], schema: str) -> DataFrame:
         return SparkSession.active().createDataFrame([], schema)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file, on whatever file system it is."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
+
+
 def stream_table(
     spark: SparkSession,
     base_dir: str,
@@ -48,7 +54,7 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(os.path.dirname(path))
     return reader.parquet(path)
 
