@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pastcast import BATCH_SECONDS
+from pastcast.sources.json_fields import rows_where
 from pastcast.sources.messages import decode_records, distinct_records, valid_snapshots
 from pastcast.streaming.batches import batch_start
 from pastcast.streaming.changes_log import ChangesLog
@@ -49,14 +50,10 @@ def latest_snapshot_state(records: DataFrame) -> DataFrame:
     row per symbol, restored from the checkpoint after a restart, and an
     older record never replaces a newer one because the maximum is kept.
     """
-    valid = valid_snapshots(decode_records(records))
-    payload = F.struct(
-        "kpartition",
-        "koffset",
-        "msg_ts",
-        F.size("prices").cast("int").alias("n_bars"),
-        F.element_at("labels", -1).alias("last_label"),
-    )
+    decoded = decode_records(records).withColumns({"n_bars": F.size("prices").cast("int"), "last_label": F.try_element_at("labels", F.lit(-1))})
+    # Only these columns: an aggregation of structs sorts its input, which must not hold all prices.
+    valid = rows_where(decoded, F.col("reason").isNull(), ["symb", "kpartition", "koffset", "msg_ts", "n_bars", "last_label"])
+    payload = F.struct("kpartition", "koffset", "msg_ts", "n_bars", "last_label")
     order = F.struct("msg_ts", "kpartition", "koffset")
     agg = valid.groupBy("symb").agg(F.max_by(payload, order).alias("s"))
     return agg.select("symb", "s.kpartition", "s.koffset", "s.msg_ts", "s.n_bars", "s.last_label")
