@@ -102,7 +102,8 @@ def _with_start_date(best: DataFrame, windows: DataFrame) -> DataFrame:
 def cross_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query against the windows of every symbol; the best candidate per query."""
     q, w = _cross_inputs(spark, data_dir)
-    return _with_start_date(dense_search.grid_best(q, w), w)
+    # Windows take far more room than queries, so they are copied for every 50,000 queries only.
+    return _with_start_date(dense_search.grid_best(q, w, query_block=50_000, candidate_block=50_000), w)
 
 
 def approx_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
