@@ -20,18 +20,24 @@ Bands of consecutive bins are the bucket keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pastcast.session import save_table
+from pastcast.session import save_table, session_setting
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 4
 BINS = BANDS * BAND_ROWS
 THRESHOLD_PERCENT = 85
+#: Words whose hashes a task keeps.
+KNOWN_WORDS = 200_000
+#: Texts that a task holds at a time, with their sets.
+TEXTS = "1000"
 
 _BOUNDS = np.array([(i << 64) // BINS for i in range(BINS)], dtype=np.uint64)
 _PROBES = np.random.default_rng(20).integers(0, BINS, size=(64 * BINS, BINS))
@@ -42,7 +48,7 @@ class _WordHashes(dict):
     """64-bit hashes of the words seen so far; emptied when it has grown large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= KNOWN_WORDS:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -86,17 +92,24 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 SUMMARY = "n_shingles long, set_key binary, bands array<long>"
 
 
-def _summary(texts: pd.Series) -> pd.DataFrame:
-    hashes, rows = _WordHashes(), []
-    for text in texts:
-        s = shingle_set(text, hashes)
-        rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(s)) if len(s) else (0, None, None))
-    return pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
+def _summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    hashes = _WordHashes()
+    for texts in batches:
+        sets = (shingle_set(text, hashes) for text in texts)
+        rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(s)) if len(s) else (0, None, None) for s in sets]
+        yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
 
 
-def _shingles(texts: pd.Series) -> pd.Series:
+def _shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     hashes = _WordHashes()
-    return pd.Series([shingle_set(t, hashes).view(np.int64) for t in texts], dtype=object)
+    for texts in batches:
+        yield pd.Series([shingle_set(t, hashes).view(np.int64) for t in texts], dtype=object)
+
+
+def _save_from_texts(df: DataFrame, purpose: str) -> DataFrame:
+    """``save_table`` for a table computed from whole texts, in batches of bounded memory."""
+    with session_setting(df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS):
+        return save_table(df, purpose)
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -176,7 +189,7 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = THRESHOLD_PERCENT)
     """
     summary = docs.select("doc_id", F.pandas_udf(_summary, SUMMARY)("text").alias("s")).select("doc_id", "s.*")
     own_key = F.coalesce("set_key", F.encode(F.concat(F.lit("document "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), "utf-8"))
-    summary = save_table(summary.withColumn("set_key", own_key), "shingle-summaries")
+    summary = _save_from_texts(summary.withColumn("set_key", own_key), "shingle-summaries")
 
     classes = summary.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     classes = save_table(classes, "copy-classes")
@@ -195,7 +208,7 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = THRESHOLD_PERCENT)
 
     members_of_any = members.select(F.col("rep").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(members_of_any, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = save_table(texts.select(F.col("doc_id").alias("rep"), F.pandas_udf(_shingles, "array<long>")("text").alias("shingles")), "shingle-sets")
+    sets = _save_from_texts(texts.select(F.col("doc_id").alias("rep"), F.pandas_udf(_shingles, "array<long>")("text").alias("shingles")), "shingle-sets")
 
     tested = save_table(_confirm(stars, sets, threshold_percent), "star-pairs")
     links = tested.where("linked").select(F.col("rep").alias("a"), F.col("centre").alias("b"))

@@ -25,6 +25,8 @@ BUCKETS = 1 << 20
 #: Buckets that enter the machine: those whose frequency differs most between the classes.
 TERMS = 1_024
 FACTORS = 4
+#: Words whose terms a worker keeps from one text to the next; it keeps them as long as it lives.
+KNOWN_WORDS = 200_000
 
 _WORD = re.compile(r"\w+")
 
@@ -78,7 +80,7 @@ class FactorizationMachine:
 
     def score(self, text: str | None) -> float:
         held: set[int] = set()
-        if len(self.known) > 1_000_000:
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         for word in set(_WORD.findall((text or "").lower())):
             columns = self.known.get(word)

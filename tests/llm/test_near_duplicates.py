@@ -3,6 +3,7 @@ import random
 from helpers import sentence, with_texts
 
 from corpus_pipeline import drop_copies
+from pastcast.llm import near_duplicates as module
 from pastcast.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 
@@ -66,3 +67,20 @@ def test_the_pipeline_drops_copies_from_four_fifths_on(spark):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 80).collect()}
     assert found == brute_force(texts, 80)
     assert drop_near_duplicates(docs).count() == 2
+
+
+def test_a_task_holds_few_texts_and_word_hashes(spark, monkeypatch):
+    held, save, setting = {}, module.save_table, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def spy(df, purpose):
+        held[purpose] = int(spark.conf.get(setting))
+        return save(df, purpose)
+
+    monkeypatch.setattr(module, "save_table", spy)
+    before = spark.conf.get(setting)
+    near_duplicates(with_texts(spark, {1: "one two", 2: "one two"}))
+    assert held["shingle-summaries"] <= 1000 and held["shingle-sets"] <= 1000
+    assert spark.conf.get(setting) == before
+
+    hashes = module._WordHashes()
+    assert max(len(hashes) for k in range(300_000) if hashes[b"%d" % k]) <= 200_000
