@@ -63,6 +63,15 @@ def test_restart_after_interrupted_write(spark, split_tables, tmp_path):
     assert _rows(recovered) == _rows(batch.select(*recovered.columns))
 
 
+def test_recovery_repeats_one_file_only(spark, split_tables, tmp_path, monkeypatch):
+    paths = _paths(tmp_path)
+    monkeypatch.setattr(stream_jobs, "new_paths", lambda spark: paths)
+    recovered = stream_jobs.stream_restart_recovery(spark, split_tables)
+    files = [(tmp_path / "ck" / "sources" / "0" / trigger).read_text().count("quote_messages.parquet/part-") for trigger in ("0", "1")]
+    assert files == [1, 3]
+    assert _rows(recovered) == _rows(stream_jobs.batch_interval_report(spark, split_tables).select(*recovered.columns))
+
+
 def test_rerun_changes_nothing(spark, split_tables, tmp_path):
     paths = _paths(tmp_path)
     stream_jobs.run_report_stream(spark, split_tables, "json", paths=paths, max_files_per_trigger=2)
