@@ -11,8 +11,8 @@ import compare
 from pastcast.operators.dense_search import best_windows
 from pastcast.operators.windows import prepared_windows
 from pastcast.plans import inputs, stream_jobs
-from pastcast.session import materialize
-from pastcast.streaming.report_stream import ReportStreamPaths, read_report_folders
+from pastcast.session import materialize, session_setting
+from pastcast.streaming.report_stream import ReportStreamPaths, read_report_folders, write_report_folders
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +119,16 @@ def test_micro_batch_counts_equal_batch(spark, split_tables):
     streamed = stream_jobs.stream_micro_batches(spark, split_tables)
     batch = monitor.interval_counts(spark.read.parquet(f"{split_tables}/quote_messages.parquet"))
     assert _rows(streamed.select(*batch.columns)) == _rows(batch)
+
+
+def test_a_large_report_has_one_file_per_interval(spark, tmp_path):
+    # Prices and dates are made up for the test.
+    bars = "array(named_struct('rt_date', '20200406', 'rt_price', '7.5', 'hist_date', '20100104', 'hist_price', 3.0D))"
+    matches = spark.range(0, 4000, 1, 8).selectExpr(
+        "id % 4 * 300 as batch", "concat('A', id) as symb", "repeat(uuid(), 3) as name", "'20200406' as version", "0.5D as similarity", f"{bars} as bars"
+    )
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k"):
+        write_report_folders(matches, str(tmp_path / "out"))
+    files = [len(list(folder.glob("part-*"))) for folder in (tmp_path / "out").glob("batch=*")]
+    assert files == [1] * 4
+    assert read_report_folders(spark, str(tmp_path / "out")).where("rt_price = 7.5 and hist_price = 3").count() == 4000
