@@ -1,6 +1,7 @@
 """The streaming report against the batch plan, over several triggers and a restart."""
 
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -132,3 +133,12 @@ def test_a_large_report_has_one_file_per_interval(spark, tmp_path):
     files = [len(list(folder.glob("part-*"))) for folder in (tmp_path / "out").glob("batch=*")]
     assert files == [1] * 4
     assert read_report_folders(spark, str(tmp_path / "out")).where("rt_price = 7.5 and hist_price = 3").count() == 4000
+
+
+def test_a_larger_topic_is_decoded_by_more_tasks_not_larger_ones(spark, split_tables, monkeypatch):
+    tasks = []
+    for stored in (400 << 20, 4000 << 20):
+        monkeypatch.setattr(stream_jobs, "table_bytes", lambda *_: stored)
+        plan = stream_jobs._spread_records(spark, split_tables)._jdf.queryExecution().logical().toString()
+        tasks.append(int(re.search(r"Repartition (\d+)", plan)[1]))
+    assert tasks == [100, 1000]
