@@ -94,11 +94,13 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 300 s batch with queries: the greatest query date label and the number of queries."""
-    snaps = messages.snapshots(inputs.records(spark, data_dir), dedup=False).withColumn(
-        "batch_start", batch_start(F.col("msg_ts"))
+    snaps = messages.snapshots(inputs.records(spark, data_dir), dedup=False)
+    # Cut to the last label before the latest are found, so that no task sorts whole snapshots.
+    short = snaps.select(
+        *messages.PLACE, "symb", batch_start(F.col("msg_ts")).alias("batch_start"),
+        F.slice("labels", -1, 1).alias("labels"), F.size("prices").alias("n_bars"),
     )
-    latest = query_ops.latest_snapshots(snaps, ["batch_start"])
-    queries = latest.filter(F.size("prices") >= M_DEFAULT).withColumn("labels", F.slice("labels", -M_DEFAULT, M_DEFAULT))
+    queries = query_ops.latest_snapshots(short, ["batch_start"]).filter(F.col("n_bars") >= M_DEFAULT)
     return report_ops.versions_by(queries, ["batch_start"])
 
 

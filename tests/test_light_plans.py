@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import builders
+from pastcast.plans import report_jobs
 from pastcast.sources import messages
 
 NO_FIELDS = "struct<symb:string,labels:array<string>,prices:array<double>>"
@@ -56,3 +57,8 @@ def test_plain_messages_are_not_parsed(spark, monkeypatch):
         (" a {1} ", ["20200401", "20200402"], [1.25, -3.0]),
         ("", ["20200401"], [1.0]),
     ]
+
+
+def test_versions_are_found_without_sorting_prices(spark, sf_small):
+    sorted_columns = _columns(report_jobs.batch_version(spark, sf_small), "Window")
+    assert sorted_columns and not any("prices" in c for c in sorted_columns)
