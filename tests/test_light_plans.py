@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 import builders
-from pastcast.plans import report_jobs
+from pastcast.plans import report_jobs, stream_jobs
 from pastcast.sources import messages
 
 NO_FIELDS = "struct<symb:string,labels:array<string>,prices:array<double>>"
@@ -62,3 +62,8 @@ def test_plain_messages_are_not_parsed(spark, monkeypatch):
 def test_versions_are_found_without_sorting_prices(spark, sf_small):
     sorted_columns = _columns(report_jobs.batch_version(spark, sf_small), "Window")
     assert sorted_columns and not any("prices" in c for c in sorted_columns)
+
+
+def test_interval_metrics_do_not_send_messages(spark, sf_small):
+    sent = _columns(stream_jobs.stream_batch_metrics(spark, sf_small), "Aggregate")
+    assert sent and not any("msg_value" in c for c in sent)
