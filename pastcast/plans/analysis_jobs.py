@@ -121,7 +121,8 @@ def approx_cross_symbol_matches(spark: SparkSession, data_dir: str) -> DataFrame
 
 def query_peer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, the other symbol whose current query moves most alike."""
-    q = inputs.queries(spark, data_dir).filter(F.col("scaled").isNotNull())
+    # Stored, as the search counts, asks and compares them, and each time would decode messages again.
+    q = save_table(inputs.queries(spark, data_dir).filter(F.col("scaled").isNotNull()).select("symb", "scaled"), "queries")
     probes = q.select("symb", F.col("scaled").alias("q_scaled"))
     peers = q.select(F.col("symb").alias("match_symb"), F.lit(0).alias("start_idx"), "scaled")
     best = dense_search.grid_best(probes, peers, exclude_same=True)

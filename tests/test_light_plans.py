@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 import builders
-from pastcast.plans import report_jobs, stream_jobs
+from pastcast.plans import analysis_jobs, report_jobs, stream_jobs
 from pastcast.sources import messages
 
 NO_FIELDS = "struct<symb:string,labels:array<string>,prices:array<double>>"
@@ -67,3 +67,8 @@ def test_versions_are_found_without_sorting_prices(spark, sf_small):
 def test_interval_metrics_do_not_send_messages(spark, sf_small):
     sent = _columns(stream_jobs.stream_batch_metrics(spark, sf_small), "Aggregate")
     assert sent and not any("msg_value" in c for c in sent)
+
+
+def test_peers_are_compared_without_decoding_messages_again(spark, sf_small):
+    files = analysis_jobs.query_peer_match(spark, sf_small).inputFiles()
+    assert not any("quote_messages" in f for f in files)
