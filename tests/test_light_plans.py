@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import builders
+from pastcast.operators import matrix
 from pastcast.plans import analysis_jobs, report_jobs, stream_jobs
 from pastcast.sources import messages
 
@@ -72,3 +73,16 @@ def test_interval_metrics_do_not_send_messages(spark, sf_small):
 def test_peers_are_compared_without_decoding_messages_again(spark, sf_small):
     files = analysis_jobs.query_peer_match(spark, sf_small).inputFiles()
     assert not any("quote_messages" in f for f in files)
+
+
+def test_stacking_a_large_table_of_queries_does_not_sort_windows(spark):
+    transposed = spark.createDataFrame([("A", 0, [0.5, None])], "symb string, pos int, values array<double>")
+    queries = spark.createDataFrame([("A", [1.0])], "symb string, scaled array<double>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stacked = matrix.stack_query(transposed, queries)
+        assert "SortMergeJoin" not in stacked._jdf.queryExecution().executedPlan().toString()
+        assert stacked.first()["values"] == [1.0, 0.5, None]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
