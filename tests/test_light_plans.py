@@ -1,11 +1,14 @@
 """Plans that neither parse, sort nor send more than they need (all values are made up for the tests)."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 import builders
 from pastcast.operators import matrix
 from pastcast.plans import analysis_jobs, report_jobs, stream_jobs
-from pastcast.sources import messages
+from pastcast.sources import history_json, messages
 
 NO_FIELDS = "struct<symb:string,labels:array<string>,prices:array<double>>"
 TEXTS = [
@@ -86,3 +89,16 @@ def test_stacking_a_large_table_of_queries_does_not_sort_windows(spark):
         assert stacked.first()["values"] == [1.0, 0.5, None]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("shift", [dt.timedelta(0), dt.timedelta(days=-40_000)])
+def test_days_of_snapshots_are_summed_by_hashing(spark, shift):
+    sent = [(0, 7, 2), (0, 5, 1), (1, 1, 3), (0, 9_000_000_000_000_000_000, 4)]
+    rows = [(p, o, builders.BASE_TS + shift, "A", ["20200401"], [float(price)]) for p, o, price in sent]
+    snaps = spark.createDataFrame(rows, "kpartition int, koffset bigint, msg_ts timestamp, symb string, labels array<string>, prices array<double>")
+    lines = builders.history_lines(spark, {"A": [9.0]})
+    for given, price in ((snaps, 3.0), (snaps.where("kpartition = 0"), 4.0), (snaps.where("koffset < 9"), 3.0), (snaps.where("koffset in (5, 7)"), 2.0)):
+        rolled = history_json.rolled_forward(lines, given, 5)
+        assert rolled.first().prices == [9.0, price]
+    plan = rolled._jdf.queryExecution().executedPlan().toString()
+    assert any("HashAggregate" in line and "kpartition" in line for line in plan.splitlines())
